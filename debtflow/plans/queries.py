@@ -8,9 +8,12 @@ builds only the stages its result needs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from debtflow.config import ensure_checkpoint_dir
 from debtflow.functions.series import KEY, YEAR
 from debtflow.operators import baseline, indicators
 from debtflow.operators.extrapolation import trend_columns
@@ -26,6 +29,7 @@ from debtflow.operators.rollups import new_borrowing_summary as borrowing_summar
 from debtflow.plans.model import DebtModel
 from debtflow.sources.curation import quarantined_observations as quarantine_lines
 from debtflow.sources.sheets import ingest_input_sheets as sheet_values
+from debtflow.streaming.upserts import read_current, start_observation_upserts
 
 PANEL_KEY = (*KEY, YEAR)
 
@@ -481,3 +485,29 @@ def debt_composition(spark: SparkSession, path: str) -> DataFrame:
 def build_debt_panel(spark: SparkSession, path: str) -> DataFrame:
     """The whole model as one wide panel: inputs, ledger nodes, indicators and ratios."""
     return DebtModel(spark, path).debt_panel
+
+
+# streaming -----------------------------------------------------------------------
+def stream_observation_upserts(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the observation feed into a keyed table of current values and return that table.
+
+    The target, quarantine and stream checkpoint live in a fresh folder under
+    the session's checkpoint folder; the stream runs until the feed is read.
+    """
+    root = ensure_checkpoint_dir(spark)
+    if root is None:
+        raise RuntimeError("streaming upserts need spark.checkpoint.dir to name a shared folder")
+    run = f"{root.rstrip('/')}/observation-upserts-{uuid.uuid4().hex}"
+    m = DebtModel(spark, path)
+    query = start_observation_upserts(
+        spark,
+        path,
+        "observations*.parquet",
+        m.scenarios,
+        m.tables.series_catalog,
+        target=f"{run}/target",
+        quarantine=f"{run}/quarantine",
+        checkpoint=f"{run}/checkpoint",
+    )
+    query.awaitTermination()
+    return read_current(spark, f"{run}/target")
