@@ -208,3 +208,16 @@ def remaining_npv(
         return value
     nxt = F.lead(as_col(x), 1, 0.0).over(Window.partitionBy(*KEY, *extra).orderBy(order))
     return F.when(nxt.isNotNull(), value)
+
+
+def apply_series_function(panel, name: str, fn, **params):
+    """Add series ``name`` computed by a user's function of the panel.
+
+    ``fn(panel, **params)`` returns either a ``Column`` (added as is) or a
+    DataFrame keyed by ``(entity, scenario, year)`` holding column ``name``
+    (left-joined onto the panel, which keeps its scenario partitioning).
+    """
+    result = fn(panel, **params)
+    if isinstance(result, Column):
+        return panel.withColumn(name, result)
+    return panel.join(result.select(*KEY, YEAR, name), [*KEY, YEAR], "left")

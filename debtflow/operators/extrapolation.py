@@ -60,8 +60,9 @@ def extrapolate(
     """Replace each of ``cols`` by its geometric extension past its anchor year.
 
     Adds ``<col>_extended``: true on years after the anchor that received a
-    value. ``drop_anchor`` blanks the anchor year itself, the behaviour of
-    the original spreadsheet model. An all-missing series is left unchanged.
+    value. ``drop_anchor`` also blanks the anchor year itself, for comparison
+    with spreadsheets that extend from the year after it. An all-missing series
+    is left unchanged.
     """
     for x in cols:
         df = trend_columns(df, x, periods, prefix=x)

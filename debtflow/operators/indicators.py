@@ -1,9 +1,9 @@
 """Indicator sets: the model's derived series on the scenario-year panel.
 
 Each set is ``name(panel) -> panel`` and adds its series as columns. Series
-keep the model's codes (``mdd_*``, ``edd_*``, ``i3_*``, ``i5_*``) so results
-can be compared with the original workbook; the docstring of each set says
-what they mean. Every division returns missing on a zero or missing divisor,
+keep the standard workbook codes (``mdd_*``, ``edd_*``, ``i3_*``, ``i5_*``) so
+results line up with the debt-sustainability templates analysts use; the
+docstring of each set says what they mean. Every division returns missing on a zero or missing divisor,
 ``z`` marks explicit zero-filling and all other missing values propagate.
 
 Sets are evaluated in order; each set's stages reference only columns of

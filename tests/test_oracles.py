@@ -1,4 +1,4 @@
-"""Each query with reference SQL beside its code is compared with DuckDB over the same tables."""
+"""Each query with SQL beside its code is compared with DuckDB running that SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -77,7 +77,7 @@ KEYS = {
 
 @pytest.mark.parametrize("name", sorted(SQL_FILES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_query_matches_reference_sql(spark, data_root, name, folder):
+def test_query_matches_its_sql(spark, data_root, name, folder):
     if not (data_root / folder).exists():
         pytest.skip(f"no {folder} tables")
     path = str(data_root / folder)
