@@ -11,6 +11,7 @@ with it on, every join on ``(entity, scenario, year)`` would shuffle again.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,15 +60,37 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a table bucketed by scenario key and continue from the written copy.
 
     Cuts the lineage of a stage that many later stages read (the panel, the
     ledgers), so later plans stay small and a lost executor recomputes from
-    the written copy instead of from the raw feed. The written copy keeps the
-    scenario partitioning. Without a reliable checkpoint folder the plan is
-    returned unchanged.
+    the written copy instead of from the raw feed. The table lives in the
+    checkpoint folder and has one bucket per shuffle partition: a bucketed
+    scan reports hash partitioning by ``(entity, scenario)``, so the windows,
+    joins and aggregations after it need no shuffle. (A plain checkpoint
+    would forget the partitioning.) The input is already partitioned by the
+    scenario key, so each write task produces about one file per bucket.
+    Without a reliable checkpoint folder the plan is returned unchanged.
     """
-    if ensure_checkpoint_dir(df.sparkSession) is None:
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark)
+    if root is None:
         return df
-    return df.checkpoint(eager=True)
+    buckets = shuffle_partitions(spark)
+    table = f"debtflow_{name}_{uuid.uuid4().hex}"
+    (
+        df.write.mode("overwrite")
+        .option("path", f"{root.rstrip('/')}/{table}")
+        .bucketBy(buckets, "entity", "scenario")
+        .saveAsTable(table)
+    )
+    return spark.table(table)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    try:
+        return int(value)
+    except ValueError:
+        return spark.sparkContext.defaultParallelism

@@ -57,7 +57,7 @@ def unit_loan_schedule(
     repayment_profiles: DataFrame,
 ) -> DataFrame:
     """Repayment, stock, interest and remaining PV of 100 borrowed, by instrument and age ``0..T-P``."""
-    settings = scenarios.select(*KEY, "projection_year", "last_year", "discount_rate")
+    settings = scenarios.select(*KEY, "projection_year", "last_year", "discount_rate").repartition(*KEY)
     grid = expand_instruments(
         settings, fx_instruments(instruments), terms, *KEY, "projection_year", "last_year", "discount_rate"
     ).withColumn("age", F.explode(F.sequence(F.lit(0), F.col("last_year") - F.col("projection_year"))))

@@ -57,7 +57,7 @@ def old_debt_present_value(
         "last_year",
         "discount_rate",
         F.explode(F.sequence(start, F.col("last_year"))).alias(YEAR),
-    )
+    ).repartition(*KEY)
     flows = panel.select(
         *KEY,
         YEAR,

@@ -55,8 +55,10 @@ def filled_rate_curves(
     the panel itself); only years from the projection year are used.
     """
     domestic = [i for i in instruments if i.market == "domestic"]
-    proj = years.filter(F.col(YEAR) >= F.col("projection_year")).select(
-        *KEY, YEAR, "projection_year", "last_year"
+    proj = (
+        years.filter(F.col(YEAR) >= F.col("projection_year"))
+        .select(*KEY, YEAR, "projection_year", "last_year")
+        .repartition(*KEY)
     )
     grid = expand_instruments(proj, domestic, terms, *KEY, YEAR, "projection_year", "last_year")
     quoted = grid.join(curve_table(rate_curves), ["rate_curve", YEAR], "left")

@@ -116,7 +116,8 @@ class DebtModel:
     @cached_property
     def input_panel(self) -> DataFrame:
         return materialize(
-            build_input_panel(self.curated, self.scenarios, self.variables, drop_anchor=self.drop_anchor)
+            build_input_panel(self.curated, self.scenarios, self.variables, drop_anchor=self.drop_anchor),
+            "input_panel",
         )
 
     # rates and terms --------------------------------------------------------
@@ -155,7 +156,7 @@ class DebtModel:
 
     @cached_property
     def fx_ledger_pv(self) -> DataFrame:
-        return materialize(fx_debt_pv(self.fx_ledger, self.unit_values))
+        return materialize(fx_debt_pv(self.fx_ledger, self.unit_values), "fx_ledger")
 
     # LC path ----------------------------------------------------------------
     @cached_property
@@ -172,7 +173,7 @@ class DebtModel:
 
     @cached_property
     def vintage_pv(self) -> DataFrame:
-        return materialize(lc_vintage_pv(self.vintage_schedule))
+        return materialize(lc_vintage_pv(self.vintage_schedule), "lc_vintages")
 
     @cached_property
     def lc_ledger(self) -> DataFrame:
@@ -206,7 +207,7 @@ class DebtModel:
             *KEY, F.lit("total").alias("level"), F.lit(NEW_MLT).alias("node"), YEAR,
             "disbursement", "interest", "amortization", "pv", "stock",
         )
-        return materialize(self.fx_rollup.unionByName(self.lc_rollup).unionByName(mlt))
+        return materialize(self.fx_rollup.unionByName(self.lc_rollup).unionByName(mlt), "nodes")
 
     @cached_property
     def new_mlt_pv_at_issue(self) -> DataFrame:
