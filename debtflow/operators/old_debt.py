@@ -81,9 +81,27 @@ def old_debt_present_value(
     return per_creditor.unionByName(total)
 
 
-def debt_runoff(panel: DataFrame, pairs=RUNOFF_PAIRS) -> DataFrame:
-    """Outstanding old debt per stock series and year ``P-1..T``."""
-    long = panel.select(
+def debt_runoff(panel: DataFrame, scenarios: DataFrame, pairs=RUNOFF_PAIRS) -> DataFrame:
+    """Outstanding old debt per stock series and year ``P-1..T``.
+
+    Years come from each scenario's own spine, so ``P-1`` is present even
+    when it lies before the scenario's first year (its values are then
+    missing, like every later year's).
+    """
+    spine = scenarios.select(
+        *KEY,
+        "projection_year",
+        F.explode(
+            F.sequence(F.least(F.col("first_year"), F.col("projection_year") - 1), F.col("last_year"))
+        ).alias(YEAR),
+    ).repartition(*KEY)
+    values = panel.select(
+        *KEY,
+        YEAR,
+        *[_series(panel, c).cast("double").alias(c) for c in sorted({x for pair in pairs for x in pair})],
+    )
+    wide = spine.join(values, [*KEY, YEAR], "left")
+    long = wide.select(
         *KEY,
         YEAR,
         "projection_year",
@@ -93,8 +111,8 @@ def debt_runoff(panel: DataFrame, pairs=RUNOFF_PAIRS) -> DataFrame:
                     F.struct(
                         F.lit(s).alias("stock_series"),
                         F.lit(p).alias("payment_series"),
-                        _series(panel, s).cast("double").alias("stock"),
-                        _series(panel, p).cast("double").alias("payment"),
+                        F.col(s).alias("stock"),
+                        F.col(p).alias("payment"),
                     )
                     for s, p in pairs
                 ]

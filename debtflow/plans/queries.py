@@ -253,7 +253,8 @@ def old_debt_present_value(spark: SparkSession, path: str) -> DataFrame:
 
 def debt_runoff(spark: SparkSession, path: str) -> DataFrame:
     """Run-off of old debt stocks less cumulative scheduled principal."""
-    return runoff_rows(DebtModel(spark, path).input_panel)
+    m = DebtModel(spark, path)
+    return runoff_rows(m.input_panel, m.scenarios)
 
 
 def residual_financing(spark: SparkSession, path: str) -> DataFrame:
