@@ -17,6 +17,7 @@ Conventions used throughout the model:
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,16 +34,21 @@ def as_col(x: Column | str | float | int) -> Column:
     return F.lit(float(x))
 
 
+# Window specifications are built once per shape and reused: each build is
+# several calls into the JVM, and a model uses thousands of shifted series.
+@lru_cache(maxsize=None)
 def by_year(*extra: str) -> WindowSpec:
     """Rows of one series (scenario plus ``extra`` keys) in year order."""
     return Window.partitionBy(*KEY, *extra).orderBy(YEAR)
 
 
+@lru_cache(maxsize=None)
 def whole_series(*extra: str) -> WindowSpec:
     """All rows of one series, unordered: for per-series constants."""
     return Window.partitionBy(*KEY, *extra)
 
 
+@lru_cache(maxsize=None)
 def running(*extra: str, order: str = YEAR) -> WindowSpec:
     return (
         Window.partitionBy(*KEY, *extra)
@@ -51,6 +57,7 @@ def running(*extra: str, order: str = YEAR) -> WindowSpec:
     )
 
 
+@lru_cache(maxsize=None)
 def all_rows(*extra: str, order: str = YEAR) -> WindowSpec:
     return (
         Window.partitionBy(*KEY, *extra)
