@@ -228,3 +228,17 @@ def apply_series_function(panel, name: str, fn, **params):
     if isinstance(result, Column):
         return panel.withColumn(name, result)
     return panel.join(result.select(*KEY, YEAR, name), [*KEY, YEAR], "left")
+
+
+def slice_years(df, start: Column | str | int, end: Column | str | int):
+    """Rows with ``start <= year <= end`` (either bound a column or a number)."""
+    lo = start if isinstance(start, Column) else (F.col(start) if isinstance(start, str) else F.lit(start))
+    hi = end if isinstance(end, Column) else (F.col(end) if isinstance(end, str) else F.lit(end))
+    return df.filter(F.col(YEAR).between(lo, hi))
+
+
+def merge_series(panel, other):
+    """Left-align the series of ``other`` on ``(entity, scenario, year)``; on a name clash the panel's series wins."""
+    keys = [*KEY, YEAR]
+    clashes = [c for c in other.columns if c in panel.columns and c not in keys]
+    return panel.join(other.drop(*clashes), keys, "left")

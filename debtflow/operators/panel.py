@@ -92,3 +92,12 @@ def build_input_panel(
     panel = year_spine(scenarios).join(wide, [*KEY, YEAR], "left")
     rates = [c for c in EXTRAPOLATED if c in variables]
     return extrapolate(panel, rates, drop_anchor=drop_anchor, keep_trend=keep_trend)
+
+
+def attach_settings(df: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Each scenario's horizon, debt basis and discount rate on every row of ``df``.
+
+    Scenarios grow with the data, so the join is left to the planner, which
+    broadcasts them only when measured small.
+    """
+    return df.join(scenarios.select(*KEY, *SETTINGS), list(KEY))
