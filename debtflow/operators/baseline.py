@@ -20,8 +20,8 @@ form reused the name ``ble_43``); ``ble_35`` is PV of PPG debt to GDP;
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from debtflow.functions.series import div, lag, runoff, z
-from debtflow.operators.indicators import apply_stages, c
+from debtflow.functions.formulas import c, div, lag, runoff, z
+from debtflow.operators.indicators import apply_stages
 
 EXTERNAL_DEBT_RATIOS = [
     lambda: {"ble_13": div(100.0 * c("mdd_81"), c("mdd_56") * c("mdd_60")), "ble_14": c("mdd_70")},

@@ -24,34 +24,47 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from debtflow.functions.series import (
-    YEAR,
+from debtflow.functions.formulas import (
+    Formula,
     by_basis,
+    c,
     div,
     lag,
     lag0,
     lead,
+    lit,
     runoff,
     splice,
+    to_column,
     z,
 )
 
-Stage = Mapping[str, Column]
+Stage = Mapping[str, Formula | Column]
 
 # Interest rate on short-term external debt, percent.
 SHORT_TERM_RATE = 10.0
 
 
-def c(name: str) -> Column:
-    return F.col(name)
-
-
 def apply_stages(df: DataFrame, stages: list[Callable[[], Stage]]) -> DataFrame:
-    for stage in stages:
-        df = df.withColumns(dict(stage()))
-    return df
+    """Add each stage's series in order, later stages reading earlier ones.
+
+    All-formula stages become one nested SQL query over ``df``, which Spark
+    analyses once however many stages there are; otherwise each stage is a
+    ``withColumns`` projection.
+    """
+    built = [stage() for stage in stages]
+    names = [n for b in built for n in b]
+    formulas_only = all(isinstance(f, Formula) for b in built for f in b.values())
+    if not formulas_only or len(set(names)) != len(names) or set(names) & set(df.columns):
+        for b in built:
+            df = df.withColumns({name: to_column(f) for name, f in b.items()})
+        return df
+    sql = "SELECT * FROM {source}"
+    for i, b in enumerate(built):
+        cols = ", ".join(f"{f.sql} AS `{name}`" for name, f in b.items())
+        sql = f"SELECT *, {cols} FROM ({sql}) AS stage_{i}"
+    return df.sparkSession.sql(sql, source=df)
 
 
 def columns_of(stages: list[Callable[[], Stage]]) -> list[str]:
@@ -219,7 +232,7 @@ def old_local_debt_runoff(panel: DataFrame) -> DataFrame:
 
 # I8 --------------------------------------------------------------------------
 def _zsum(*names: str) -> Column:
-    total = F.lit(0.0)
+    total = lit(0.0)
     for n in names:
         total = total + z(n)
     return total
@@ -297,7 +310,7 @@ SHORT_TERM = [
         "i5_191": lag(z("New_dom_nr_tbill_lc")),
         "i5_193": div(lag(z("New_dom_nr_tbill_fc")), "ENDA") * lag("ENDA"),
         "edd_359": z("PPG_X_ST"),
-        "edd_360": z(F.lit(SHORT_TERM_RATE / 100.0) * lag("PPG_X_ST")),
+        "edd_360": z(lit(SHORT_TERM_RATE / 100.0) * lag("PPG_X_ST")),
         "edd_364": by_basis(
             c("New_dom_nr_tbill_fc") + div("New_dom_nr_tbill_lc", "ENDA"), c("New_dom_tbill_fc")
         ),
@@ -354,7 +367,7 @@ def external_debt_stock(panel: DataFrame) -> DataFrame:
 # I13 (needs I6, I9, I11, nodes) ----------------------------------------------
 EXTERNAL_DEBT_SERVICE = [
     lambda: {
-        "i8_17": F.lit(0.0),
+        "i8_17": lit(0.0),
         "edd_118": c("NEW_MLT"),
         "edd_136": c("NEW_MLT_INT") + c("NEW_MLT_DP"),
         "edd_184": c("NEW_MLT_DP"),
@@ -387,7 +400,7 @@ PPG_DEBT_PV = [
         "edd_265": z("EXT_ARREARS"),
         "edd_267": z("NEW_MLT_PV"),
         "edd_366": z("PPG_X_ST") + c("edd_362"),
-        "edd_370": F.lit(0.0),
+        "edd_370": lit(0.0),
     },
     lambda: {
         "edd_371": c("edd_230") + c("edd_265") + c("edd_267") + c("edd_366") + c("edd_370")
@@ -517,16 +530,19 @@ def public_debt_service(panel: DataFrame) -> DataFrame:
 
 def percent_of_gdp(panel: DataFrame) -> DataFrame:
     """Trade, transfer and FDI flows as percent of GDP, on panel values without zero-fill."""
-    return panel.withColumns(
-        {
-            "BX_per_GDP": div(100.0 * c("BX"), "NGDPD"),
-            "BM_per_GDP": div(100.0 * c("BM"), "NGDPD"),
-            "Trade_Deficit_per_GDP": div(100.0 * (c("BM") - c("BX")), "NGDPD"),
-            "NCT_per_GDP": div(100.0 * (-c("BIT")), "NGDPD"),
-            "NCTG_per_GDP": div(100.0 * (-c("BITG")), "NGDPD"),
-            "NFDI_per_GDP": div(100.0 * (-c("BFD")), "NGDPD"),
-        }
-    )
+    return apply_stages(panel, PERCENT_OF_GDP)
+
+
+PERCENT_OF_GDP = [
+    lambda: {
+        "BX_per_GDP": div(100.0 * c("BX"), "NGDPD"),
+        "BM_per_GDP": div(100.0 * c("BM"), "NGDPD"),
+        "Trade_Deficit_per_GDP": div(100.0 * (c("BM") - c("BX")), "NGDPD"),
+        "NCT_per_GDP": div(100.0 * (-c("BIT")), "NGDPD"),
+        "NCTG_per_GDP": div(100.0 * (-c("BITG")), "NGDPD"),
+        "NFDI_per_GDP": div(100.0 * (-c("BFD")), "NGDPD"),
+    }
+]
 
 
 # Node series that the sets above read: node -> measures.

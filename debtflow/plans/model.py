@@ -235,10 +235,7 @@ class DebtModel:
     @cached_property
     def macro_panel(self) -> DataFrame:
         """Input panel plus every indicator set that needs no ledger."""
-        df = self.input_panel
-        for stages in PANEL_ONLY_SETS:
-            df = apply_stages(df, stages)
-        return df
+        return apply_stages(self.input_panel, [st for stages in PANEL_ONLY_SETS for st in stages])
 
     @cached_property
     def debt_panel(self) -> DataFrame:
@@ -249,8 +246,7 @@ class DebtModel:
             *KEY, YEAR, F.col("pv").alias("OLD_EXT_PV")
         )
         df = df.join(old_total, [*KEY, YEAR], "left")
-        for stages in LEDGER_SETS:
-            df = apply_stages(df, stages)
+        df = apply_stages(df, [st for stages in LEDGER_SETS for st in stages])
         bill = self.filled_curves.filter(F.col("instrument") == RESIDUAL_BILL).select(
             *KEY, YEAR, F.col("rate").alias("_bill_rate")
         )
@@ -262,7 +258,5 @@ class DebtModel:
         )
         df = apply_stages(df, indicators.PUBLIC_DEBT_SERVICE)
         df = df.join(self.new_mlt_pv_at_issue, [*KEY, YEAR], "left")
-        for stages in BASELINE_SETS:
-            df = apply_stages(df, stages)
-        df = apply_stages(df, baseline.GRANT_EQUIVALENT)
+        df = apply_stages(df, [st for stages in [*BASELINE_SETS, baseline.GRANT_EQUIVALENT] for st in stages])
         return df.drop("_bill_rate")
