@@ -47,24 +47,10 @@ SHORT_TERM_RATE = 10.0
 
 
 def apply_stages(df: DataFrame, stages: list[Callable[[], Stage]]) -> DataFrame:
-    """Add each stage's series in order, later stages reading earlier ones.
-
-    All-formula stages become one nested SQL query over ``df``, which Spark
-    analyses once however many stages there are; otherwise each stage is a
-    ``withColumns`` projection.
-    """
-    built = [stage() for stage in stages]
-    names = [n for b in built for n in b]
-    formulas_only = all(isinstance(f, Formula) for b in built for f in b.values())
-    if not formulas_only or len(set(names)) != len(names) or set(names) & set(df.columns):
-        for b in built:
-            df = df.withColumns({name: to_column(f) for name, f in b.items()})
-        return df
-    sql = "SELECT * FROM {source}"
-    for i, b in enumerate(built):
-        cols = ", ".join(f"{f.sql} AS `{name}`" for name, f in b.items())
-        sql = f"SELECT *, {cols} FROM ({sql}) AS stage_{i}"
-    return df.sparkSession.sql(sql, source=df)
+    """Add each stage's series in order, one projection per stage; later stages read earlier ones."""
+    for stage in stages:
+        df = df.withColumns({name: to_column(f) for name, f in stage().items()})
+    return df
 
 
 def columns_of(stages: list[Callable[[], Stage]]) -> list[str]:
