@@ -72,6 +72,12 @@ KEYS = {
     "new_borrowing_summary": ["entity", "scenario", "year"],
     "growth_and_prices": ["entity", "scenario", "year"],
     "percent_of_gdp": ["entity", "scenario", "year"],
+    "fiscal_and_trade_balances": ["entity", "scenario", "year"],
+    "commodity_shares": ["entity", "scenario", "year"],
+    "revenue_and_grants": ["entity", "scenario", "year"],
+    "old_creditor_service": ["entity", "scenario", "year"],
+    "domestic_debt": ["entity", "scenario", "year"],
+    "locally_issued_external_debt": ["entity", "scenario", "year"],
 }
 
 
