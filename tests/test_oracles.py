@@ -78,6 +78,8 @@ KEYS = {
     "old_creditor_service": ["entity", "scenario", "year"],
     "domestic_debt": ["entity", "scenario", "year"],
     "locally_issued_external_debt": ["entity", "scenario", "year"],
+    "short_term_external_debt": ["entity", "scenario", "year"],
+    "old_local_debt_runoff": ["entity", "scenario", "year"],
 }
 
 
