@@ -50,7 +50,8 @@ def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, key: list[str], a
             ok = np.isclose(x, y, rtol=1e-9, atol=atol, equal_nan=True)
             assert ok.all(), f"{c}: {np.count_nonzero(~ok)} values differ, e.g. {x[~ok][:3]} vs {y[~ok][:3]}"
         else:
-            assert (a.astype(object).where(a.notna(), None) == b.astype(object).where(b.notna(), None)).all(), c
+            missing = "<missing>"
+            assert (a.astype(object).where(a.notna(), missing) == b.astype(object).where(b.notna(), missing)).all(), c
 
 
 KEYS = {
@@ -80,6 +81,9 @@ KEYS = {
     "locally_issued_external_debt": ["entity", "scenario", "year"],
     "short_term_external_debt": ["entity", "scenario", "year"],
     "old_local_debt_runoff": ["entity", "scenario", "year"],
+    "fx_amortization": ["entity", "scenario", "instrument", "year"],
+    "debt_vintages": ["entity", "scenario", "instrument", "issue_year"],
+    "instrument_terms": ["entity", "scenario", "instrument"],
 }
 
 
