@@ -84,6 +84,8 @@ KEYS = {
     "fx_amortization": ["entity", "scenario", "instrument", "year"],
     "debt_vintages": ["entity", "scenario", "instrument", "issue_year"],
     "instrument_terms": ["entity", "scenario", "instrument"],
+    "unit_loan_schedule": ["entity", "scenario", "instrument", "age"],
+    "old_external_service": ["entity", "scenario", "year"],
 }
 
 
