@@ -86,6 +86,7 @@ KEYS = {
     "instrument_terms": ["entity", "scenario", "instrument"],
     "unit_loan_schedule": ["entity", "scenario", "instrument", "age"],
     "old_external_service": ["entity", "scenario", "year"],
+    "domestic_debt_usd": ["entity", "scenario", "year"],
 }
 
 
