@@ -87,6 +87,7 @@ KEYS = {
     "unit_loan_schedule": ["entity", "scenario", "instrument", "age"],
     "old_external_service": ["entity", "scenario", "year"],
     "domestic_debt_usd": ["entity", "scenario", "year"],
+    "old_mlt_stock": ["entity", "scenario", "year"],
 }
 
 
