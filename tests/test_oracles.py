@@ -35,8 +35,9 @@ def normalize(df: pd.DataFrame, key: list[str]) -> pd.DataFrame:
 
 
 # Stocks are rounded to 6 decimals, so noise of 1e-11 in a running sum can flip
-# the last digit; through interest and the PV recursion that stays within 1e-5.
-ATOL = {"fx_debt_pv": 1e-5}
+# the last digit; through interest and the PV recursion that stays within 1e-5 per
+# instrument, and within 1e-4 once summed over the external instruments.
+ATOL = {"fx_debt_pv": 1e-5, "new_external_debt": 1e-4}
 
 
 def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, key: list[str], atol: float = 1e-6) -> None:
@@ -88,6 +89,7 @@ KEYS = {
     "old_external_service": ["entity", "scenario", "year"],
     "domestic_debt_usd": ["entity", "scenario", "year"],
     "old_mlt_stock": ["entity", "scenario", "year"],
+    "new_external_debt": ["entity", "scenario", "year"],
 }
 
 
