@@ -30,8 +30,10 @@ def labelled_sample(
     """Whole texts of at most ``per_label`` labelled documents of each label value.
 
     Takes those with the lowest hash of ``doc_id``, so reruns agree; rows
-    without an id, text or label are left out. Returns ``text, label, weight``,
-    where ``weight`` is how many labelled documents one sampled row stands for.
+    without an id, text or label are left out. Of near copies, recognised by
+    their highest three-word hash, mostly one stays, so that a copied document
+    does not pass for many. Returns ``text, label, weight``, where ``weight`` is
+    how many labelled documents one sampled row stands for.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna().dropDuplicates(["doc_id"])
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -39,9 +41,11 @@ def labelled_sample(
     sizes = known.groupBy("label").agg(F.greatest(F.count("*") / per_label, F.lit(1.0)).alias("weight"))
     texts = documents.select("doc_id", "text").where("text is not null")
     picked = ids.drop("rank").join(sizes, "label")
-    return cut_lineage(
-        texts.join(F.broadcast(picked), "doc_id").select("text", "label", "weight").repartition(tasks)
-    )
+    words = F.split("text", f"{SPACE}+")
+    sampled = texts.join(F.broadcast(picked), "doc_id").withColumn("words", words)
+    threes = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
+    different = sampled.withColumn("sketch", F.array_max(threes)).dropDuplicates(["label", "sketch"])
+    return cut_lineage(different.select("text", "label", "weight").repartition(tasks))
 
 
 def running_position(
