@@ -10,6 +10,8 @@ from debtflow.config import ensure_checkpoint_dir
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
+#: Words that are compared together wherever texts are compared by word sequences.
+WINDOW = 5
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -24,6 +26,27 @@ def crc_fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
+def array_from(array: Column, start: int) -> Column:
+    """The array from its ``start``-th entry (from 1) on; empty when it is shorter."""
+    return F.slice(array, start, F.greatest(F.size(array) - (start - 1), F.lit(0)))
+
+
+def with_windows(df: DataFrame) -> DataFrame:
+    """Replace ``words`` by ``windows``: the 64-bit hash of every five consecutive words."""
+
+    def both(a: Column, b: Column) -> Column:
+        return F.xxhash64(a, b)
+
+    return (
+        df.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+        .withColumn("pairs", F.zip_with("hashes", array_from(F.col("hashes"), 2), both))
+        .withColumn("fours", F.zip_with("pairs", array_from(F.col("pairs"), 3), both))
+        .withColumn("fives", F.zip_with("fours", array_from(F.col("hashes"), WINDOW), both))
+        .withColumn("windows", F.slice("fives", 1, F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0))))
+        .drop("words", "hashes", "pairs", "fours", "fives")
+    )
+
+
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label: str, per_label: int, tasks: int = 8
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from debtflow.llm.common import SPACE, cut_lineage
+from debtflow.llm.common import SPACE, WINDOW, array_from, cut_lineage, with_windows
 
 #: A line is boilerplate when more different documents of a host than this carry it.
 MOST_DOCUMENTS_PER_LINE = 50
@@ -23,31 +23,9 @@ MOST_DOCUMENTS_PER_LINE = 50
 LEAST_SHARE_LEFT = 0.3
 LEAST_WORDS = 10
 MOST_PERCENT_REPEATED = 20
-WINDOW = 5
 SYMBOLS = r"[#*$%&|<>]"
 
 
-def _from(array: Column, start: int) -> Column:
-    """The array from its ``start``-th entry (from 1) on; empty when it is shorter."""
-    return F.slice(array, start, F.greatest(F.size(array) - (start - 1), F.lit(0)))
-
-
-def _with_windows(df: DataFrame) -> DataFrame:
-    """Replace ``words`` by ``windows``: the 64-bit hash of every five consecutive words."""
-
-    def both(a: Column, b: Column) -> Column:
-        return F.xxhash64(a, b)
-
-    return (
-        df.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-        .withColumn("pairs", F.zip_with("hashes", _from(F.col("hashes"), 2), both))
-        .withColumn("fours", F.zip_with("pairs", _from(F.col("pairs"), 3), both))
-        .withColumn("fives", F.zip_with("fours", _from(F.col("hashes"), WINDOW), both))
-        .withColumn("windows", F.slice("fives", 1, F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0))))
-        .drop("words", "hashes", "pairs", "fours", "fives")
-    )
-
-
 def _with_repeated_words(df: DataFrame) -> DataFrame:
     """Replace ``windows`` by ``n_repeat_words``: words in windows that the text holds twice or more.
 
@@ -63,7 +41,7 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
         same = [window["hash"].eqNullSafe(F.get("placed", i + step)["hash"]) for step in (-1, 1)]
         return same[0] | same[1]
 
-    covered = F.zip_with("at", _from(F.col("at"), 2), lambda a, b: F.least(b - a, F.lit(WINDOW)))
+    covered = F.zip_with("at", array_from(F.col("at"), 2), lambda a, b: F.least(b - a, F.lit(WINDOW)))
     return (
         df.withColumn("placed", F.when(repeats, F.sort_array(placed)).otherwise(none))
         .withColumn("at", F.sort_array(F.transform(F.filter("placed", repeated), lambda w: w["at"])))
@@ -102,7 +80,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         (F.size("text_lines") - F.size(F.array_distinct("text_lines"))).cast("long").alias("n_dup_lines"),
         F.transform("text_lines", line).alias("lines"),
     )
-    return _with_repeated_words(_with_windows(counted))
+    return _with_repeated_words(with_windows(counted))
 
 
 def judge(
