@@ -59,9 +59,14 @@ def labelled_sample(
     how many labelled documents one sampled row stands for.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna().dropDuplicates(["doc_id"])
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = known.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label)
-    sizes = known.groupBy("label").agg(F.greatest(F.count("*") / per_label, F.lit(1.0)).alias("weight"))
+    sizes = known.groupBy("label").agg(F.count("*").alias("n"))
+    # Hashes below twice the wanted share hold the lowest ones, so only few ids are ranked.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / float(1 << 32)
+    few = known.withColumn("place", place).join(sizes, "label").where(F.col("place") * F.col("n") <= 2 * per_label + 50)
+    order = Window.partitionBy("label").orderBy("place", "doc_id")
+    picked = few.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label).select(
+        "doc_id", "label", F.greatest(F.col("n") / per_label, F.lit(1.0)).alias("weight")
+    )
     texts = documents.select("doc_id", "text").where("text is not null")
     picked = ids.drop("rank").join(sizes, "label")
     words = F.split("text", f"{SPACE}+")
