@@ -68,7 +68,6 @@ def labelled_sample(
         "doc_id", "label", F.greatest(F.col("n") / per_label, F.lit(1.0)).alias("weight")
     )
     texts = documents.select("doc_id", "text").where("text is not null")
-    picked = ids.drop("rank").join(sizes, "label")
     words = F.split("text", f"{SPACE}+")
     sampled = texts.join(F.broadcast(picked), "doc_id").withColumn("words", words)
     threes = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
