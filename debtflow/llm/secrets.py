@@ -29,6 +29,8 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 LEAST_LOG_RATIO = np.log(1e4)
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SAMPLE_DOCUMENTS = 20_000
+#: Weight of a character's overall frequency among the pairs seen after another one.
+PRIOR_PAIRS = 20
 SPAN = "struct<kind:string,start:int,end:int>"
 
 
@@ -59,11 +61,14 @@ def train(samples: DataFrame) -> np.ndarray:
     n = F.length("value")
     at = F.when(n > 1, F.sequence(F.lit(1), n - 1)).otherwise(F.array().cast("array<int>"))
     pairs = samples.select("secret", F.explode(F.transform(at, lambda i: F.substring("value", i, F.lit(2)))).alias("pair"))
-    counts = np.ones((2, len(ALPHABET), len(ALPHABET)))
+    counts = np.zeros((2, len(ALPHABET), len(ALPHABET)))
     for row in pairs.where(F.length("pair") == 2).groupBy("secret", "pair").count().collect():
         a, b = (ALPHABET.find(c) for c in row.pair)
         if a >= 0 and b >= 0:
             counts[int(row.secret), a, b] += row["count"]
+    # Rare pairs fall back on how frequent their second character is.
+    single = counts.sum(axis=1, keepdims=True) + 1
+    counts += PRIOR_PAIRS * single / single.sum(axis=2, keepdims=True)
     ordinary, random = np.log(counts / counts.sum(axis=2, keepdims=True))
     return random - ordinary
 
