@@ -29,6 +29,7 @@ from debtflow.operators.rollups import new_borrowing_summary as borrowing_summar
 from debtflow.plans.model import DebtModel
 from debtflow.sources.curation import quarantined_observations as quarantine_lines
 from debtflow.sources.sheets import ingest_input_sheets as sheet_values
+from debtflow.sources.tables import table_path
 from debtflow.streaming.upserts import read_current, start_observation_upserts
 
 PANEL_KEY = (*KEY, YEAR)
@@ -489,26 +490,27 @@ def build_debt_panel(spark: SparkSession, path: str) -> DataFrame:
 
 
 # streaming -----------------------------------------------------------------------
-def stream_observation_upserts(spark: SparkSession, path: str) -> DataFrame:
+def stream_observation_upserts(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     """Stream the observation feed into a keyed table of current values and return that table.
 
-    The target, quarantine and stream checkpoint live in a fresh folder under
-    the session's checkpoint folder; the stream runs until the feed is read.
+    Target, quarantine and progress live in ``folder``, by default one under the
+    session's checkpoint folder that belongs to this feed; calling the job
+    again goes on where it stopped. It runs until the feed is read.
     """
-    root = ensure_checkpoint_dir(spark)
-    if root is None:
-        raise RuntimeError("streaming upserts need spark.checkpoint.dir to name a shared folder")
-    run = f"{root.rstrip('/')}/observation-upserts-{uuid.uuid4().hex}"
+    if folder is None:
+        root = ensure_checkpoint_dir(spark)
+        if root is None:
+            raise RuntimeError("streaming upserts need spark.checkpoint.dir to name a shared folder")
+        folder = f"{root.rstrip('/')}/observation-upserts-{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
     m = DebtModel(spark, path)
     query = start_observation_upserts(
         spark,
-        path,
-        "observations*.parquet",
+        table_path(path, "observations"),
         m.scenarios,
         m.tables.series_catalog,
-        target=f"{run}/target",
-        quarantine=f"{run}/quarantine",
-        checkpoint=f"{run}/checkpoint",
+        target=f"{folder}/target",
+        quarantine=f"{folder}/quarantine",
+        checkpoint=f"{folder}/checkpoint",
     )
     query.awaitTermination()
-    return read_current(spark, f"{run}/target")
+    return read_current(spark, f"{folder}/target")

@@ -7,14 +7,15 @@ and merged into the target: the latest ``loaded_at`` wins, ties go to the
 larger ``obs_id``, so a late line older than the stored winner changes
 nothing. Rejected lines are appended to a quarantine table.
 
-Target layout: Parquet partitioned by ``bucket = pmod(xxhash64(entity,
-scenario, variable), buckets)``. A batch rewrites only the buckets it
-touches: merged rows are first written to a per-batch staging folder, then
-swapped in with a dynamic partition overwrite (a plan may not overwrite a
-path it reads). The merge is idempotent, so a batch replayed after a crash
-produces the same table; with the stream's checkpoint (offsets and commits)
-a restart resumes without lost or doubled lines. Quarantine output of batch
-``n`` goes to ``batch_id=n`` and is overwritten on replay.
+Target layout: cells fall into buckets by ``pmod(xxhash64(entity, scenario,
+variable), buckets)``. Batch ``n`` writes each bucket it touches anew under
+``data/batch_id=n`` and then one small manifest, ``manifest/batch_id=n``, that
+names the batch holding each bucket's current rows. A manifest counts once
+Spark has marked it complete. A batch always starts from the last complete
+manifest before its own number and never changes older data, so a stop at any
+point and a replay give the same table. Buckets that no manifest needs any
+more are removed when the next batch begins. Quarantine output of batch ``n``
+goes to ``batch_id=n`` and is overwritten on replay.
 """
 
 from __future__ import annotations
@@ -24,20 +25,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from debtflow.sources.curation import CURATED_COLUMNS, classify_lines, latest_revision
-from debtflow.sources.tables import collect_dimension
 
 DEFAULT_BUCKETS = 64
+CURATED_SCHEMA = (
+    "entity string, scenario string, variable string, year int, value double, loaded_at timestamp, obs_id long"
+)
 
 
 def bucket_of(buckets: int):
     return F.pmod(F.xxhash64("entity", "scenario", "variable"), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def _file_system(spark: SparkSession, path: str):
+    """Spark's file system for ``path``, and the path as that system names it."""
+    named = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return named.getFileSystem(spark._jsc.hadoopConfiguration()), named
+
+
+def current_buckets(spark: SparkSession, target: str, before: int | None = None) -> dict[int, int]:
+    """Batch that holds each bucket, by the last complete manifest (of a batch earlier than ``before``)."""
+    fs, folder = _file_system(spark, f"{target}/manifest")
+    if not fs.exists(folder):
+        return {}
+    batches = [int(f.getPath().getName().partition("=")[2]) for f in fs.listStatus(folder)]
+    for batch_id in sorted((b for b in batches if before is None or b < before), reverse=True):
+        written = f"{target}/manifest/batch_id={batch_id}"
+        if fs.exists(_file_system(spark, f"{written}/_SUCCESS")[1]):
+            return {r["bucket"]: r["batch"] for r in spark.read.parquet(written).collect()}
+    return {}
 
 
 class ObservationUpserts:
@@ -49,71 +64,73 @@ class ObservationUpserts:
         series_catalog: DataFrame,
         target: str,
         quarantine: str,
-        staging: str,
         buckets: int = DEFAULT_BUCKETS,
     ):
         self.scenarios = scenarios
         self.series_catalog = series_catalog
         self.target = target
         self.quarantine = quarantine
-        self.staging = staging
         self.buckets = buckets
+        self._replaced: list[str] = []
+        self._written: set[int] = set()
+
+    def _folder(self, batch_id: int, bucket: int) -> str:
+        return f"{self.target}/data/batch_id={batch_id}/bucket={bucket}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = classify_lines(batch, self.scenarios, self.series_catalog)
+        # The batch before is committed by now, so what it replaced is not read again.
+        for path in self._replaced:
+            fs, named = _file_system(spark, path)
+            fs.delete(named, True)
+        self._replaced = []
+
+        lines = classify_lines(batch, self.scenarios, self.series_catalog).persist()
         rejected = lines.filter(F.col("reason").isNotNull()).select(
             "obs_id", "reason", "entity", "scenario", F.col("raw_variable").alias("variable"), "year"
         )
         rejected.write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
 
-        winners = latest_revision(lines.filter(F.col("reason").isNull())).withColumn(
-            "bucket", bucket_of(self.buckets)
-        )
-        staged = f"{self.staging}/batch_id={batch_id}"
-        winners.write.mode("overwrite").parquet(staged)
-        fresh = spark.read.parquet(staged)
-        touched = [r["bucket"] for r in collect_dimension(fresh.select("bucket").distinct(), "touched buckets", self.buckets)]
-        if not touched:
-            return
-        merged_input = fresh.select(*CURATED_COLUMNS, "bucket")
-        if _exists(spark, self.target):
-            current = spark.read.parquet(self.target).filter(F.col("bucket").isin(touched))
-            merged_input = merged_input.unionByName(current.select(*CURATED_COLUMNS, "bucket"))
-        merged = latest_revision(merged_input.drop("bucket")).withColumn("bucket", bucket_of(self.buckets))
-        swap = f"{self.staging}/merged_batch_id={batch_id}"
-        merged.write.mode("overwrite").parquet(swap)
-        (
-            spark.read.parquet(swap)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.target)
-        )
+        kept = lines.filter(F.col("reason").isNull()).select(*CURATED_COLUMNS)
+        touched = [r[0] for r in kept.select(bucket_of(self.buckets)).distinct().collect()]
+        if touched:
+            held = current_buckets(spark, self.target, before=batch_id)
+            old = {b: self._folder(held[b], b) for b in touched if b in held}
+            rows = kept.unionByName(spark.read.parquet(*old.values()).select(*CURATED_COLUMNS)) if old else kept
+            merged = latest_revision(rows).withColumn("bucket", bucket_of(self.buckets))
+            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+                f"{self.target}/data/batch_id={batch_id}"
+            )
+            now = [(b, n) for b, n in (held | dict.fromkeys(touched, batch_id)).items()]
+            spark.createDataFrame(now, "bucket int, batch long").coalesce(1).write.mode("overwrite").parquet(
+                f"{self.target}/manifest/batch_id={batch_id}"
+            )
+            self._replaced = [path for b, path in old.items() if held[b] in self._written]
+            self._written.add(batch_id)
+        lines.unpersist()
 
 
 def start_observation_upserts(
     spark: SparkSession,
     source: str,
-    file_glob: str,
     scenarios: DataFrame,
     series_catalog: DataFrame,
     target: str,
     quarantine: str,
     checkpoint: str,
     buckets: int = DEFAULT_BUCKETS,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 256,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream from the files in folder ``source`` whose names match ``file_glob``."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    sink = ObservationUpserts(
-        scenarios, series_catalog, target, quarantine, f"{checkpoint}/staging", buckets
-    )
+    """Start the stream from ``source``, a Parquet file or a folder of part files."""
+    reader = spark.readStream.schema(spark.read.parquet(source).schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, named = _file_system(spark, source)
+    if fs.getFileStatus(named).isFile():
+        # Streams read folders, so a single file is picked by name from its own.
+        stream = reader.option("pathGlobFilter", named.getName()).parquet(named.getParent().toString())
+    else:
+        stream = reader.parquet(source)
+    sink = ObservationUpserts(scenarios, series_catalog, target, quarantine, buckets)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/stream")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -121,7 +138,11 @@ def start_observation_upserts(
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
     """The target table: one current value per ``(entity, scenario, variable, year)``."""
-    return spark.read.parquet(target).select(*CURATED_COLUMNS)
+    held = current_buckets(spark, target)
+    if not held:
+        return spark.createDataFrame([], CURATED_SCHEMA)
+    paths = [f"{target}/data/batch_id={batch}/bucket={bucket}" for bucket, batch in held.items()]
+    return spark.read.parquet(*paths).select(*CURATED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from debtflow.plans import queries
 from debtflow.sources.curation import curate_observations, quarantined_observations
 from debtflow.sources.tables import read_table
 from debtflow.streaming.upserts import read_current, read_quarantine, start_observation_upserts
@@ -42,7 +43,7 @@ def test_stream_resumes_and_matches_batch_curation(spark, feed):
 
     def run_stream():
         q = start_observation_upserts(
-            spark, source, "observations_*.parquet", scenarios, catalog,
+            spark, source, scenarios, catalog,
             target=target, quarantine=quarantine, checkpoint=checkpoint, buckets=8,
             max_files_per_trigger=1,
         )
@@ -78,3 +79,42 @@ def test_stream_resumes_and_matches_batch_curation(spark, feed):
     assert rows_of(read_quarantine(spark, quarantine), qkey) == rows_of(
         quarantined_observations(observations, scenarios, catalog), qkey
     )
+
+
+def test_stop_while_a_bucket_is_replaced_loses_no_rows(spark, sf0001, monkeypatch, tmp_path):
+    """The batch that is replayed after a stop in the middle of its write starts from untouched data."""
+    source = tmp_path / "observations.parquet"
+    source.mkdir()
+    table = pq.read_table(f"{sf0001}/observations.parquet")
+    scenarios, catalog = (read_table(spark, sf0001, name) for name in ("scenarios", "series_catalog"))
+    target = f"{tmp_path}/target"
+
+    def run_stream():
+        start_observation_upserts(
+            spark, str(source), scenarios, catalog, target, f"{tmp_path}/rejected", f"{tmp_path}/progress", buckets=4
+        ).awaitTermination()
+
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), source / "part-0.parquet")
+    run_stream()
+    pq.write_table(table.slice(half), source / "part-1.parquet")
+    frame = type(spark.range(0))
+    plain = frame.coalesce
+
+    def stopped(self, n):
+        raise RuntimeError("stopped before the manifest was written")
+
+    monkeypatch.setattr(frame, "coalesce", stopped)
+    with pytest.raises(Exception, match="stopped before"):
+        run_stream()
+    monkeypatch.setattr(frame, "coalesce", plain)
+    run_stream()
+    key = ["entity", "scenario", "variable", "year", "value", "loaded_at", "obs_id"]
+    expected = curate_observations(read_table(spark, sf0001, "observations"), scenarios, catalog)
+    assert rows_of(read_current(spark, target), key) == rows_of(expected, key)
+
+
+def test_job_resumes_in_its_own_folder(spark, sf0001, tmp_path):
+    first = queries.stream_observation_upserts(spark, sf0001, str(tmp_path)).count()
+    assert first == queries.curate_observations(spark, sf0001).count()
+    assert queries.stream_observation_upserts(spark, sf0001, str(tmp_path)).count() == first
