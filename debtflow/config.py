@@ -71,12 +71,12 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     joins and aggregations after it need no shuffle. (A plain checkpoint
     would forget the partitioning.) The input is already partitioned by the
     scenario key, so each write task produces about one file per bucket.
-    Without a reliable checkpoint folder the plan is returned unchanged.
+    On a cluster ``spark.checkpoint.dir`` must name a shared folder.
     """
     spark = df.sparkSession
     root = ensure_checkpoint_dir(spark)
     if root is None:
-        return df
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     buckets = shuffle_partitions(spark)
     table = f"debtflow_{name}_{uuid.uuid4().hex}"
     (

@@ -15,6 +15,8 @@ the helpers below mirror :mod:`debtflow.functions.series` (same semantics):
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,6 +66,11 @@ class Formula:
         return F.expr(self.sql)
 
 
+def series_named(definition: Formula | Column) -> set[str]:
+    """Every word of a definition; the series that it reads are among them."""
+    return set(re.findall(r"\w+", definition.sql if isinstance(definition, Formula) else str(definition)))
+
+
 def lit(x: float) -> Formula:
     text = repr(float(x))
     return Formula(f"CAST('{text}' AS DOUBLE)" if ("e" in text or "n" in text) else f"({text}D)")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debtflow.config import configure, materialize
+from debtflow.functions.formulas import series_named
 from debtflow.functions.series import KEY, YEAR, z
 from debtflow.operators import baseline, indicators
 from debtflow.operators.fx_debt import (
@@ -35,7 +36,7 @@ from debtflow.operators.fx_debt import (
     unit_loan_schedule,
     unit_pv,
 )
-from debtflow.operators.indicators import NODE_SERIES, PANEL_ONLY_SETS, apply_stages
+from debtflow.operators.indicators import NODE_SERIES, PANEL_ONLY_SETS, apply_stages, columns_of
 from debtflow.operators.lc_debt import (
     debt_vintages,
     lc_debt_ledger,
@@ -120,6 +121,22 @@ class DebtModel:
             "input_panel",
         )
 
+    def selected_panel(self, series: list[str]) -> DataFrame:
+        """The input panel of just these series; the feed is filtered to them before it is shuffled."""
+        feed = self.curated.filter(F.col("variable").isin(series))
+        return build_input_panel(feed, self.scenarios, series, drop_anchor=self.drop_anchor)
+
+    def indicator_panel(self, stages: list) -> DataFrame:
+        """The series that ``stages`` define, with only the inputs and indicators they are made from."""
+        known = [stage for stages_of_set in PANEL_ONLY_SETS for stage in stages_of_set]
+        needed, formulas = set(columns_of(stages)), []
+        for stage in reversed(known + [stage for stage in stages if stage not in known]):
+            own = {name: formula for name, formula in stage().items() if name in needed}
+            needed.update(*(series_named(formula) for formula in own.values()))
+            formulas.append(own)
+        inputs = [v for v in self.variables if needed & {v, f"{v}_extended"}]
+        return apply_stages(self.selected_panel(inputs), [lambda own=own: own for own in reversed(formulas) if own])
+
     # rates and terms --------------------------------------------------------
     @cached_property
     def filled_curves(self) -> DataFrame:

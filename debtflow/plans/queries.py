@@ -19,9 +19,11 @@ from debtflow.operators import baseline, indicators
 from debtflow.operators.extrapolation import trend_columns
 from debtflow.operators import fx_debt as fx_ops
 from debtflow.operators.fx_debt import FX_LEDGER_COLUMNS
-from debtflow.operators.indicators import apply_stages, columns_of
+from debtflow.operators.indicators import columns_of
 from debtflow.operators.lc_debt import LC_MEASURES
+from debtflow.operators.old_debt import OLD_CREDITORS, RUNOFF_PAIRS
 from debtflow.operators.old_debt import debt_runoff as runoff_rows
+from debtflow.operators.old_debt import old_debt_present_value as old_debt_value
 from debtflow.operators.panel import complete_years as year_counts
 from debtflow.operators.panel import missing_inputs, to_panel, year_spine
 from debtflow.operators.rollups import MEASURES
@@ -80,7 +82,7 @@ def build_input_panel(spark: SparkSession, path: str) -> DataFrame:
 def exchange_rate_trend(spark: SparkSession, path: str) -> DataFrame:
     """Anchor year and value and trailing mean growth of ENDE and ENDA per scenario."""
     m = DebtModel(spark, path)
-    wide = to_panel(m.curated, ["ENDE", "ENDA"])
+    wide = to_panel(m.curated.filter(F.col("variable").isin("ENDE", "ENDA")), ["ENDE", "ENDA"])
     panel = year_spine(m.scenarios).join(wide, [*PANEL_KEY], "left")
     for x in ("ENDE", "ENDA"):
         panel = trend_columns(panel, x, prefix=x)
@@ -105,7 +107,7 @@ def exchange_rate_trend(spark: SparkSession, path: str) -> DataFrame:
 def extrapolated_exchange_rates(spark: SparkSession, path: str) -> DataFrame:
     """ENDE and ENDA on every horizon year, extended geometrically past the last value."""
     m = DebtModel(spark, path)
-    return m.input_panel.select(
+    return m.selected_panel(["ENDE", "ENDA"]).select(
         *PANEL_KEY,
         F.col("ENDE").alias("ende"),
         F.col("ENDA").alias("enda"),
@@ -249,13 +251,15 @@ def instrument_measure(
 # old debt ----------------------------------------------------------------------
 def old_debt_present_value(spark: SparkSession, path: str) -> DataFrame:
     """PV of old external debt service by creditor and in total."""
-    return DebtModel(spark, path).old_pv
+    m = DebtModel(spark, path)
+    return old_debt_value(m.selected_panel([f"OLD_{c}" for c in OLD_CREDITORS]), m.scenarios)
 
 
 def debt_runoff(spark: SparkSession, path: str) -> DataFrame:
     """Run-off of old debt stocks less cumulative scheduled principal."""
     m = DebtModel(spark, path)
-    return runoff_rows(m.input_panel, m.scenarios)
+    series = sorted({name for pair in RUNOFF_PAIRS for name in pair})
+    return runoff_rows(m.selected_panel(series), m.scenarios)
 
 
 def residual_financing(spark: SparkSession, path: str) -> DataFrame:
@@ -276,7 +280,7 @@ def residual_interest(spark: SparkSession, path: str) -> DataFrame:
 
 # indicator sets ------------------------------------------------------------------
 def _macro(spark: SparkSession, path: str, stages) -> DataFrame:
-    return _panel_set(DebtModel(spark, path).macro_panel, stages)
+    return _panel_set(DebtModel(spark, path).indicator_panel(stages), stages)
 
 
 def _full(spark: SparkSession, path: str, stages) -> DataFrame:
@@ -353,7 +357,7 @@ def old_external_service(spark: SparkSession, path: str) -> DataFrame:
 
 def old_mlt_stock(spark: SparkSession, path: str) -> DataFrame:
     """Old MLT external stock excluding arrears."""
-    return DebtModel(spark, path).macro_panel.select(*PANEL_KEY, "edd_58", "edd_67")
+    return _macro(spark, path, indicators.OLD_MLT_STOCK).select(*PANEL_KEY, "edd_58", "edd_67")
 
 
 def short_term_external_debt(spark: SparkSession, path: str) -> DataFrame:
@@ -367,7 +371,7 @@ def short_term_external_debt(spark: SparkSession, path: str) -> DataFrame:
 
 def percent_of_gdp(spark: SparkSession, path: str) -> DataFrame:
     """Trade, transfer and FDI flows as percent of GDP."""
-    panel = indicators.percent_of_gdp(DebtModel(spark, path).input_panel)
+    panel = DebtModel(spark, path).indicator_panel(indicators.PERCENT_OF_GDP)
     return panel.select(
         *PANEL_KEY,
         "BX_per_GDP",
@@ -475,8 +479,7 @@ def grant_equivalent_financing(spark: SparkSession, path: str) -> DataFrame:
 
 def domestic_debt_usd(spark: SparkSession, path: str) -> DataFrame:
     """Domestic debt stocks and service in USD."""
-    m = DebtModel(spark, path)
-    return _panel_set(apply_stages(m.macro_panel, baseline.DOMESTIC_DEBT_USD), baseline.DOMESTIC_DEBT_USD)
+    return _macro(spark, path, baseline.DOMESTIC_DEBT_USD)
 
 
 def debt_composition(spark: SparkSession, path: str) -> DataFrame:

@@ -67,7 +67,7 @@ def terms_table(instruments: DataFrame) -> DataFrame:
 def load_instruments(instruments: DataFrame) -> list[Instrument]:
     """The instrument dimension, validated: ``0 <= grace < maturity``."""
     fields = list(Instrument.__dataclass_fields__)
-    rows = collect_dimension(instruments.select(*fields), "instruments")
+    rows = collect_dimension(instruments.select(*fields))
     out = []
     for r in rows:
         inst = Instrument(**r.asDict())
@@ -82,7 +82,7 @@ def load_instruments(instruments: DataFrame) -> list[Instrument]:
 
 def catalog_variables(series_catalog: DataFrame) -> list[str]:
     """Declared input series codes, in a stable order."""
-    rows = collect_dimension(series_catalog.select("variable"), "series_catalog")
+    rows = collect_dimension(series_catalog.select("variable"))
     return sorted({r["variable"] for r in rows})
 
 

@@ -7,8 +7,7 @@ plan uses are read, so Parquet column pruning and filter pushdown apply.
 Fixed dimension tables (instruments, the series catalog) are small by design.
 Where a plan needs their rows as literals (a pivot's value list, the set of
 instruments a ledger expands over), :func:`collect_dimension` brings them to
-the driver behind an explicit row bound, so a mis-sized table fails loudly
-instead of flooding the driver.
+the driver. Tables that grow with the data are never brought there.
 """
 
 from __future__ import annotations
@@ -25,9 +24,6 @@ TABLES = (
     "series_catalog",
 )
 
-# Largest dimension table the model will bring to the driver.
-MAX_DIMENSION_ROWS = 20_000
-
 
 def table_path(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}.parquet"
@@ -38,12 +34,9 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(path, name))
 
 
-def collect_dimension(df: DataFrame, what: str, limit: int = MAX_DIMENSION_ROWS) -> list[Row]:
-    """Rows of a fixed dimension table, refusing tables beyond ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is not a dimension table")
-    return rows
+def collect_dimension(df: DataFrame) -> list[Row]:
+    """Rows of a fixed dimension table, whose length does not depend on the data's."""
+    return df.collect()
 
 
 class InputTables:

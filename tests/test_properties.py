@@ -125,3 +125,13 @@ def test_plans_stay_in_the_jvm_and_window_by_scenario(spark, sf0001, name):
         if "Window [" in line:
             keys = line.rsplit("], [", 2)[-2] if "], [" in line else ""
             assert "entity" in keys and "scenario" in keys, line
+
+
+@pytest.mark.parametrize("name", ["exchange_rate_trend", "commodity_shares", "old_debt_present_value"])
+def test_feed_is_filtered_to_the_needed_series_before_it_is_shuffled(spark, sf0001, name):
+    tables = spark.sql("SHOW TABLES").count()
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    feed = next(i for i, line in enumerate(plan.splitlines()) if "FileScan" in line and "obs_id" in line)
+    above = plan.splitlines()[feed - 3 : feed]
+    assert any("Filter" in line and (" IN " in line or "INSET" in line) for line in above), above
+    assert spark.sql("SHOW TABLES").count() == tables
