@@ -43,8 +43,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
 
     The folder the cluster names in ``spark.checkpoint.dir`` is used when set.
     Only a local-mode session without one gets a fresh folder of its own; on a
-    cluster a machine-local folder would not survive the loss of an executor,
-    so there the model keeps full lineage instead.
+    cluster a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
