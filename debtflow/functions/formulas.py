@@ -134,5 +134,12 @@ def runoff(stock: str, payment: str) -> Formula:
     return Formula(f"(CASE WHEN year >= projection_year - 1 THEN ({opening} - {paid}) END)")
 
 
+def remaining_value(x) -> Formula:
+    """Value at ``t`` of the flows of later years, discounted at the scenario's rate; missing flows count as 0."""
+    factor = "power(1.0D + discount_rate / 100.0D, year - projection_year)"
+    later = f"({_SERIES} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
+    return Formula(f"({factor} * coalesce(sum({z(x).sql} / {factor}) OVER {later}, 0.0D))")
+
+
 def to_column(x) -> Column:
     return x.column() if isinstance(x, Formula) else x

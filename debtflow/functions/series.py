@@ -2,25 +2,24 @@
 
 A panel has one row per ``(entity, scenario, year)`` with every year of the
 scenario's horizon present, so a shift by one row is a shift by one year.
-All builders return plain ``Column`` expressions that stay inside whole-stage
-code generation; none of them uses a Python UDF.
+The column builders return plain expressions that stay inside whole-stage code
+generation. Only :func:`apply_series_function`, for users' own pandas functions, runs Python.
 
 Conventions used throughout the model:
 
 * ``z(x)`` turns a missing value into 0; every other missing value propagates.
 * ``div(a, b)`` is missing when ``b`` is 0 or missing (never an error or inf).
-* ``by_basis(res, cur)`` picks the residency-basis or currency-basis branch.
-* ``splice(hist, proj)`` uses one expression before the projection year and
-  another from it on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable
 from functools import lru_cache
 
-from pyspark.sql import Column, Window, WindowSpec
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 KEY = ("entity", "scenario")
 YEAR = "year"
@@ -81,45 +80,6 @@ def lag(x: Column | str, n: int = 1, default: float | None = None, *extra: str)
     return F.lag(as_col(x), n, default).over(by_year(*extra))
 
 
-def lead(x: Column | str, n: int = 1, default: float | None = None, *extra: str) -> Column:
-    """Value ``n`` years later; ``default`` applies only past the last year."""
-    return F.lead(as_col(x), n, default).over(by_year(*extra))
-
-
-def lag0(x: Column | str) -> Column:
-    """Previous year's value, 0 in the first year."""
-    return lag(x, 1, 0.0)
-
-
-def by_basis(residency: Column | str | float, currency: Column | str | float) -> Column:
-    """Residency-basis branch where ``residency_based`` is true, else currency basis."""
-    return F.when(F.col("residency_based"), as_col(residency)).otherwise(as_col(currency))
-
-
-def splice(history: Column | str | float, projection: Column | str | float) -> Column:
-    """``history`` for years before the projection year, ``projection`` from it on."""
-    return F.when(F.col(YEAR) < F.col("projection_year"), as_col(history)).otherwise(
-        as_col(projection)
-    )
-
-
-def sum_series(cols: Iterable[Column | str]) -> Column:
-    """Row-wise sum with every term zero-filled; all-missing gives 0."""
-    total = F.lit(0.0)
-    for c in cols:
-        total = total + z(c)
-    return total
-
-
-def to_usd(x: Column | str, rate: Column | str) -> Column:
-    """LCU to USD at a rate quoted in LCU per USD (ENDE for stocks, ENDA for flows)."""
-    return div(x, rate)
-
-
-def to_lcu(x: Column | str, rate: Column | str) -> Column:
-    return as_col(x) * as_col(rate)
-
-
 def floor_round(x: Column | str, digits: int = 6, floor: float | None = None) -> Column:
     """Optional floor, then rounding half to even; a missing value stays missing."""
     c = as_col(x)
@@ -143,8 +103,9 @@ def running_total(x: Column | str, *extra: str, reverse: bool = False) -> Column
 
 
 def compound_factor(rate_pct: Column | str, *extra: str) -> Column:
-    """Cumulative product of ``1 + rate/100`` up to and including this year."""
-    return F.product(F.lit(1.0) + as_col(rate_pct) / F.lit(100.0)).over(running(*extra))
+    """Cumulative product of ``1 + rate/100`` up to this year; a missing rate is skipped and its own year missing."""
+    rate = as_col(rate_pct)
+    return F.when(rate.isNotNull(), F.product(F.lit(1.0) + rate / F.lit(100.0)).over(running(*extra)))
 
 
 def forward_fill(x: Column | str, *extra: str) -> Column:
@@ -152,18 +113,6 @@ def forward_fill(x: Column | str, *extra: str) -> Column:
     return F.last(as_col(x), ignorenulls=True).over(running(*extra))
 
 
-def period_change(x: Column | str, kind: str = "growth") -> Column:
-    """Year-on-year ``diff``, ``ratio`` or percent ``growth``."""
-    c, prev = as_col(x), lag(x)
-    if kind == "diff":
-        return c - prev
-    if kind == "ratio":
-        return div(c, prev)
-    if kind == "growth":
-        return F.lit(100.0) * (div(c, prev) - F.lit(1.0))
-    raise ValueError(f"unknown change kind {kind!r}")
-
-
 def value_in_year(x: Column | str, year: Column, *extra: str) -> Column:
     """A series' value in one given year, repeated on every row of the series."""
     return F.max(F.when(F.col(YEAR) == year, as_col(x))).over(whole_series(*extra))
@@ -217,28 +166,46 @@ def remaining_npv(
     return F.when(nxt.isNotNull(), value)
 
 
-def apply_series_function(panel, name: str, fn, **params):
-    """Add series ``name`` computed by a user's function of the panel.
+def apply_series_function(panel: DataFrame, name: str, function: Callable, **params) -> DataFrame:
+    """Add (or replace) series ``name``, computed by a user's pandas function of one scenario's whole panel.
 
-    ``fn(panel, **params)`` returns either a ``Column`` (added as is) or a
-    DataFrame keyed by ``(entity, scenario, year)`` holding column ``name``
-    (left-joined onto the panel, which keeps its scenario partitioning).
+    ``function(table, **params)`` gets all years of one scenario in order, with
+    the year as index, and returns a pandas Series of values by year. A year
+    that it leaves out is missing. A scenario's panel is a few dozen rows, so
+    each call is small however many scenarios there are.
     """
-    result = fn(panel, **params)
-    if isinstance(result, Column):
-        return panel.withColumn(name, result)
-    return panel.join(result.select(*KEY, YEAR, name), [*KEY, YEAR], "left")
+    rest = panel.drop(name)
 
+    def with_series(table: pd.DataFrame) -> pd.DataFrame:
+        table = table.sort_values(YEAR)
+        values = function(table.set_index(YEAR), **params)
+        return table.assign(**{name: values.reindex(table[YEAR]).to_numpy(dtype=float)})
 
-def slice_years(df, start: Column | str | int, end: Column | str | int):
-    """Rows with ``start <= year <= end`` (either bound a column or a number)."""
-    lo = start if isinstance(start, Column) else (F.col(start) if isinstance(start, str) else F.lit(start))
-    hi = end if isinstance(end, Column) else (F.col(end) if isinstance(end, str) else F.lit(end))
-    return df.filter(F.col(YEAR).between(lo, hi))
+    schema = StructType([*rest.schema.fields, StructField(name, DoubleType())])
+    return rest.groupBy(*KEY).applyInPandas(with_series, schema)
 
 
-def merge_series(panel, other):
-    """Left-align the series of ``other`` on ``(entity, scenario, year)``; on a name clash the panel's series wins."""
-    keys = [*KEY, YEAR]
-    clashes = [c for c in other.columns if c in panel.columns and c not in keys]
-    return panel.join(other.drop(*clashes), keys, "left")
+def slice_years(df: DataFrame, start: Column | int | None = None, end: Column | int | None = None) -> DataFrame:
+    """Rows with ``start <= year <= end``; a bound is a year, a column (such as the projection year) or open."""
+    if start is not None:
+        df = df.filter(F.col(YEAR) >= start)
+    return df if end is None else df.filter(F.col(YEAR) <= end)
+
+
+def merge_series(rows: DataFrame, base: str, other: str) -> DataFrame:
+    """Each entity's long rows of scenario ``base``, completed by the series that only ``other`` has.
+
+    ``origin`` names the scenario that a row comes from. Added rows are limited
+    to years in which the entity's base has a value of some series.
+    """
+    in_base = F.max(F.col("scenario") == base)
+    both = rows.filter(F.col("scenario").isin(base, other)).repartition("entity")
+    marked = both.withColumns(
+        {
+            "_known_series": in_base.over(Window.partitionBy("entity", "variable")),
+            "_known_year": in_base.over(Window.partitionBy("entity", YEAR)),
+        }
+    )
+    added = ~F.col("_known_series") & F.col("_known_year")
+    kept = marked.filter((F.col("scenario") == base) | added)
+    return kept.select("entity", "variable", YEAR, "value", F.col("scenario").alias("origin"))

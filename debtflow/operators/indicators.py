@@ -531,21 +531,6 @@ PERCENT_OF_GDP = [
 ]
 
 
-# Node series that the sets above read: node -> measures.
-NODE_SERIES = {
-    "NEW_MLT": ["disbursement", "interest", "amortization", "pv", "stock"],
-    "NEW_EXT": ["disbursement"],
-    "NEW_IMF": ["interest", "amortization"],
-    "New_dom_lc": ["disbursement", "interest", "amortization"],
-    "New_dom_lc_st": ["disbursement", "interest", "amortization"],
-    "New_dom_nr_lc": ["disbursement"],
-    "New_dom_nr_lc_st": ["disbursement"],
-    "New_dom_fc": ["interest", "amortization"],
-    "New_dom_fc_st": ["interest", "amortization"],
-    "New_dom_nr_tbill_lc": ["interest", "amortization"],
-    "New_dom_nr_tbill_fc": ["interest", "amortization"],
-}
-
 # Which sets use the ledgers; the rest need only the input panel.
 PANEL_ONLY_SETS = [
     GROWTH_AND_PRICES,

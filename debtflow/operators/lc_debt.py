@@ -113,9 +113,13 @@ LC_MEASURES = (
 
 
 def lc_debt_ledger(flows: DataFrame, vintage_pv: DataFrame) -> DataFrame:
-    """Per LC-path instrument and year ``P..T``: disbursement and measures summed over vintages."""
+    """Per LC-path instrument and year ``P..T``: disbursement and measures summed over vintages.
+
+    ``issue_value`` is the PV, at issue, of what the instrument borrows in the year.
+    """
     sums = vintage_pv.groupBy(*KEY, "instrument", YEAR).agg(
-        *[F.sum(c).alias(c) for c in LC_MEASURES]
+        *[F.sum(c).alias(c) for c in LC_MEASURES],
+        F.sum(F.when(F.col(YEAR) == F.col("issue_year"), F.col("pv_usd"))).alias("issue_value"),
     )
     base = flows.select(
         *KEY,
@@ -135,5 +139,5 @@ def lc_debt_ledger(flows: DataFrame, vintage_pv: DataFrame) -> DataFrame:
         "creditor_group",
         "disbursement",
         "disbursement_usd",
-        *[z(c).alias(c) for c in LC_MEASURES],
+        *[z(c).alias(c) for c in [*LC_MEASURES, "issue_value"]],
     )

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from debtflow.functions.formulas import Formula, lit, remaining_value, z
 from debtflow.functions.series import KEY, YEAR, remaining_npv, runoff
 from debtflow.operators.fx_debt import discount_factor
 
@@ -28,6 +29,17 @@ OLD_CREDITORS = (
 )
 OLD_TOTAL = "OLD_EXT_PV"
 
+
+
+def _value(flow) -> Formula:
+    return Formula(f"(CASE WHEN year >= projection_year - 2 THEN {remaining_value(flow).sql} END)")
+
+
+# PV of each old creditor's scheduled service, and of all creditors together, as panel series.
+OLD_DEBT_VALUES = [
+    lambda: {f"OLD_{name}_PV": _value(f"OLD_{name}") for name in OLD_CREDITORS}
+    | {OLD_TOTAL: _value(sum((z(f"OLD_{name}") for name in OLD_CREDITORS), lit(0.0)))}
+]
 # Old-debt stocks and the scheduled principal that runs them off.
 RUNOFF_PAIRS = (
     ("D_dom_lc", "DS_p_dom_lc"),

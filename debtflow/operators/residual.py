@@ -4,8 +4,8 @@
 with ``r`` the bill rate. The recurrence has a closed form: with
 ``F(t) = prod(1 + r(s)/100 for s in P..t-1)`` (1 in ``P``),
 ``R(t) = F(t) * sum(gap(s) / F(s) for s in P..t)``, so it is two running
-windows instead of a loop. A missing gap or rate makes that year and every
-later one missing; ``R`` may be negative.
+windows instead of a loop. A missing gap makes that year and every later one
+missing, a missing rate only the later ones; ``R`` may be negative.
 
 Interest due on it is ``R(t-1) * r(t-1) / 100``, 0 in ``P`` and wherever that
 product is missing.
@@ -24,11 +24,13 @@ def residual_financing(df: DataFrame, gap: str, rate: str, out: str = "residual"
     p = F.col("projection_year")
     in_proj = F.col(YEAR) >= p
     growth = F.when(in_proj, F.lit(1.0) + F.col(rate) / F.lit(100.0)).otherwise(F.lit(1.0))
-    missing = F.when(in_proj & (F.col(gap).isNull() | F.col(rate).isNull()), 1).otherwise(0)
+    # The rate of year t first matters in t + 1.
+    no_rate = F.lag(rate, 1).over(by_year()).isNull() & (F.col(YEAR) > p)
+    df = df.withColumn("_missing", F.when(in_proj & (F.col(gap).isNull() | no_rate), 1).otherwise(0))
     df = df.withColumns(
         {
             "_grown": F.product(growth).over(running()),
-            "_missing_any": F.sum(missing).over(running()),
+            "_missing_any": F.sum("_missing").over(running()),
         }
     )
     w = by_year()
@@ -46,7 +48,7 @@ def residual_financing(df: DataFrame, gap: str, rate: str, out: str = "residual"
         .when(in_proj & ok, F.col("_factor") * F.col("_scaled"))
     )
     return df.withColumn(out, value).drop(
-        "_grown", "_missing_any", "_factor", "_scaled"
+        "_grown", "_missing", "_missing_any", "_factor", "_scaled"
     )
 
 

@@ -17,11 +17,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from debtflow.functions.formulas import Formula, by_basis, c
 from debtflow.functions.series import KEY, YEAR, z
+from debtflow.sources.dimensions import Instrument
 
 MEASURES = ("disbursement", "interest", "amortization", "pv", "stock")
 # Series-name suffix of each measure when a node becomes a panel series.
 MEASURE_SUFFIX = {"disbursement": "", "interest": "_INT", "amortization": "_DP", "pv": "_PV", "stock": "_NOM"}
+# Working series: PV at issue of the year's borrowing.
+ISSUE = "__ISSUE"
 # Creditor groups whose instruments make up the external total.
 EXTERNAL_GROUPS = ("NEW_MULTI", "NEW_OB", "NEW_COM")
 EXTERNAL_TOTAL = "NEW_EXT"
@@ -102,19 +106,57 @@ def new_mlt_debt(fx_rollup: DataFrame, lc_rollup: DataFrame, settings: DataFrame
     )
 
 
-def node_series(nodes: DataFrame, wanted: dict[str, list[str]]) -> DataFrame:
-    """Selected nodes as panel series: ``<node>``, ``<node>_INT``, ``_DP``, ``_PV``, ``_NOM``.
+def instrument_rows(fx_ledger_pv: DataFrame, lc_ledger: DataFrame) -> DataFrame:
+    """All instruments' ledgers with the same USD measures, and the PV at issue of the year's borrowing."""
+    fx = fx_ledger_pv.select(
+        *KEY, YEAR, "instrument", "sub_group", "creditor_group", *MEASURES,
+        (F.col("disbursement") * F.col("u") / 100.0).alias("issue_value"),
+    )
+    lc = lc_ledger.select(
+        *KEY, YEAR, "instrument", F.lit(None).cast("string").alias("sub_group"), "creditor_group",
+        *[F.col(f"{m}_usd").alias(m) for m in MEASURES], "issue_value",
+    )
+    return fx.unionByName(lc)
+
+
+def ledger_series(instruments: list[Instrument]) -> list[str]:
+    """Names of all ledger series: ``<node>``, ``_INT``, ``_DP``, ``_PV``, ``_NOM`` and ``__ISSUE``.
+
+    An instrument has no series under its own name: that is its disbursement, an input series.
+    """
+    codes = sorted({i.instrument for i in instruments})
+    groups = sorted({g for i in instruments for g in (i.sub_group, i.creditor_group) if g} | {EXTERNAL_TOTAL})
+    suffixes = MEASURE_SUFFIX.values()
+    return [c + s for c in codes for s in suffixes if s] + [g + s for g in groups for s in (*suffixes, ISSUE)]
 
-    ``wanted`` maps a node name to the measures needed. The result has one
-    row per scenario and year with a node, to be left-joined to the panel.
+
+def node_series(ledgers: DataFrame, wanted: list[str]) -> DataFrame:
+    """The ``wanted`` ledger series as columns, one row per scenario and projection year.
+
+    Each instrument's measures are added to its own node, its sub-group, its
+    creditor group and the external total, with missing values as 0.
     """
-    aggs = []
-    for node, measures in wanted.items():
-        for m in measures:
-            aggs.append(
-                F.max(F.when(F.col("node") == node, F.col(m))).alias(node + MEASURE_SUFFIX[m])
-            )
-    return nodes.filter(F.col("node").isin(*wanted)).groupBy(*KEY, YEAR).agg(*aggs)
+    total = F.when(F.col("creditor_group").isin(*EXTERNAL_GROUPS), F.lit(EXTERNAL_TOTAL))
+    nodes = F.array_compact(F.array("instrument", "sub_group", "creditor_group", total))
+    measures = {**MEASURE_SUFFIX, "issue_value": ISSUE}
+    values = F.array(
+        *[F.struct(F.concat("node", F.lit(s)).alias("series"), z(m).alias("value")) for m, s in measures.items()]
+    )
+    rows = ledgers.withColumn("node", F.explode(nodes)).select(*KEY, YEAR, F.explode(values).alias("v"))
+    kept = rows.select(*KEY, YEAR, "v.series", "v.value").filter(F.col("series").isin(wanted))
+    return kept.groupBy(*KEY, YEAR).pivot("series", wanted).agg(F.sum("value"))
+
+
+def _mlt(suffix: str) -> Formula:
+    """External borrowing plus locally issued debt that counts as external on the scenario's basis."""
+    local = by_basis(f"New_dom_nr_lc{suffix}", f"New_dom_fc{suffix}")
+    return c(f"{EXTERNAL_TOTAL}{suffix}") + c(f"New_dom_nr_fc{suffix}") + local
+
+
+# New MLT external debt, and ``edd_387``, the PV at issue of the year's new MLT borrowing.
+NEW_MLT_SERIES = [
+    lambda: {NEW_MLT + suffix: _mlt(suffix) for suffix in MEASURE_SUFFIX.values()} | {"edd_387": _mlt(ISSUE)}
+]
 
 
 def new_borrowing_summary(fx_ledger_pv: DataFrame, lc_ledger: DataFrame) -> DataFrame:

@@ -1,33 +1,33 @@
 """The whole debt model for every scenario at once.
 
 :class:`DebtModel` wires the operators into one lazy plan over the input
-tables of a folder. Each stage is built once per model object and shared by
-later stages, so a query that needs several stages gets one plan in which
-Spark reuses common subplans:
+tables of a folder; building a plan neither reads nor writes data. A job names
+the series that it wants, and :meth:`DebtModel.panel` joins and computes only
+what these depend on, down to the input series that are read from the feed:
 
 1. curated values (one shuffle of the feed, by scenario) and the input panel;
 2. filled rate curves and unit-loan values (small, per scenario and instrument);
 3. FX ledgers and their PV; LC vintages, their schedules, PV and ledgers;
-4. old-debt PV; creditor roll-ups; new external and MLT debt;
+4. ledger series by instrument and creditor group, joined to the panel once;
 5. the indicator sets, residual financing and the baseline ratios.
 
 Every stage is keyed by scenario; joins between stages stay inside the
-scenario partitioning (see :mod:`debtflow.config`). Fixed dimensions
-(instruments, catalog, curves, profiles) are broadcast or expanded from
-bounded literals; tables that grow (observations, scenarios, sheets) are
-never collected.
+scenario partitioning (see :mod:`debtflow.config`), and stages that read the
+panel again reuse the shuffled feed. Tables that grow (observations,
+scenarios, sheets) are never collected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from debtflow.config import configure, materialize
+from debtflow.config import configure
 from debtflow.functions.formulas import series_named
-from debtflow.functions.series import KEY, YEAR, z
+from debtflow.functions.series import KEY, YEAR
 from debtflow.operators import baseline, indicators
 from debtflow.operators.fx_debt import (
     fx_debt_ledger,
@@ -36,7 +36,7 @@ from debtflow.operators.fx_debt import (
     unit_loan_schedule,
     unit_pv,
 )
-from debtflow.operators.indicators import NODE_SERIES, PANEL_ONLY_SETS, apply_stages, columns_of
+from debtflow.operators.indicators import PANEL_ONLY_SETS, apply_stages, columns_of
 from debtflow.operators.lc_debt import (
     debt_vintages,
     lc_debt_ledger,
@@ -44,15 +44,17 @@ from debtflow.operators.lc_debt import (
     lc_vintage_pv,
     lc_vintage_schedule,
 )
-from debtflow.operators.old_debt import OLD_TOTAL, old_debt_present_value
-from debtflow.operators.panel import build_input_panel, year_spine
+from debtflow.operators.old_debt import OLD_DEBT_VALUES, old_debt_present_value
+from debtflow.operators.panel import EXTRAPOLATED, SETTINGS, build_input_panel, year_spine
 from debtflow.operators.rates import average_domestic_rate, filled_rate_curves, instrument_terms
 from debtflow.operators.residual import residual_financing, residual_interest
 from debtflow.operators.rollups import (
-    EXTERNAL_GROUPS,
-    NEW_MLT,
+    ISSUE,
+    NEW_MLT_SERIES,
     fx_financing_rollup,
+    instrument_rows,
     lc_financing_rollup,
+    ledger_series,
     new_external_debt,
     new_mlt_debt,
     node_series,
@@ -64,15 +66,25 @@ from debtflow.sources.tables import InputTables
 # The bill whose curve rate rolls over the residual financing.
 RESIDUAL_BILL = "New_dom_tbill_lc"
 
-LEDGER_SETS = [
+def _stages(*sets: list) -> list:
+    return [stage for stages in sets for stage in stages]
+
+
+# Every derived series, in the order of its evaluation around the residual financing.
+BEFORE_RESIDUAL = _stages(
+    *PANEL_ONLY_SETS,
+    indicators.PERCENT_OF_GDP,
+    OLD_DEBT_VALUES,
+    NEW_MLT_SERIES,
     indicators.EXTERNAL_DEBT_STOCK,
     indicators.EXTERNAL_DEBT_SERVICE,
     indicators.PPG_DEBT_PV,
     indicators.EXTERNAL_FINANCING_NEED,
     indicators.PUBLIC_FINANCING_NEED,
     indicators.FINANCING_GAP,
-]
-BASELINE_SETS = [
+)
+AFTER_RESIDUAL = _stages(
+    indicators.PUBLIC_DEBT_SERVICE,
     baseline.EXTERNAL_DEBT_RATIOS,
     baseline.CURRENT_ACCOUNT_FLOWS,
     baseline.BASELINE_ASSUMPTIONS,
@@ -80,16 +92,62 @@ BASELINE_SETS = [
     baseline.DEBT_BURDEN_RATIOS,
     baseline.DOMESTIC_DEBT_USD,
     baseline.DEBT_COMPOSITION,
-]
+    baseline.GRANT_EQUIVALENT,
+)
+GAP, RESIDUAL, RESIDUAL_INTEREST = "i5_112_prime", "i5_112", "residual_financing_interest"
 
 
-class DebtModel:
-    """Lazily built stages of the model over the tables in ``path``."""
+def _needed_formulas(stages: list, needed: set[str]) -> list[Callable]:
+    """The formulas behind ``needed``, stage by stage; adds every name that they read to ``needed``."""
+    kept = []
+    for stage in reversed(stages):
+        own = {name: formula for name, formula in stage().items() if name in needed}
+        needed.update(*(series_named(formula) for formula in own.values()))
+        if own:
+            kept.append(lambda own=own: own)
+    return kept[::-1]
+
 
-    def __init__(self, spark: SparkSession, path: str, drop_anchor: bool = False):
+class DebtModel:
+    """Lazily built stages of the model over the tables in ``path``.
+
+    ``series`` limits the input panel to these input series. ``scenarios`` and
+    ``curated`` (``entity, scenario, variable, year, value``) replace the
+    folder's own settings and observations, and ``shock`` changes the finished
+    input panel, of which it reads ``shock_series``, before anything is derived from it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        drop_anchor: bool = False,
+        series: Iterable[str] | None = None,
+        scenarios: DataFrame | None = None,
+        curated: DataFrame | None = None,
+        shock: Callable[[DataFrame], DataFrame] | None = None,
+        shock_series: Iterable[str] = (),
+    ):
         self.spark = configure(spark)
         self.tables = InputTables(spark, path)
         self.drop_anchor = drop_anchor
+        self.series = None if series is None else sorted(series)
+        self.scenarios = self.tables.scenarios if scenarios is None else scenarios
+        self.shock, self.shock_series = shock, set(shock_series)
+        if curated is not None:
+            self.curated = curated
+
+    def reading(self, series: Iterable[str]) -> DebtModel:
+        """The same model over just these input series."""
+        return DebtModel(
+            self.spark, self.tables.path, self.drop_anchor, series, self.scenarios, self.curated,
+            self.shock, self.shock_series,
+        )
+
+    def of_instruments(self, path: str | None = None) -> DebtModel:
+        """The model over what the ledgers read: disbursements (of one ledger path) and exchange rates."""
+        flows = {i.disbursement_series for i in self.instruments if path in (None, i.path)}
+        return self.reading(flows | (set() if path == "fx" else set(EXTRAPOLATED)))
 
     # dimensions -------------------------------------------------------------
     @cached_property
@@ -104,10 +162,6 @@ class DebtModel:
     def variables(self) -> list[str]:
         return catalog_variables(self.tables.series_catalog)
 
-    @cached_property
-    def scenarios(self) -> DataFrame:
-        return self.tables.scenarios
-
     # inputs -----------------------------------------------------------------
     @cached_property
     def curated(self) -> DataFrame:
@@ -116,26 +170,12 @@ class DebtModel:
 
     @cached_property
     def input_panel(self) -> DataFrame:
-        return materialize(
-            build_input_panel(self.curated, self.scenarios, self.variables, drop_anchor=self.drop_anchor),
-            "input_panel",
-        )
-
-    def selected_panel(self, series: list[str]) -> DataFrame:
-        """The input panel of just these series; the feed is filtered to them before it is shuffled."""
-        feed = self.curated.filter(F.col("variable").isin(series))
-        return build_input_panel(feed, self.scenarios, series, drop_anchor=self.drop_anchor)
-
-    def indicator_panel(self, stages: list) -> DataFrame:
-        """The series that ``stages`` define, with only the inputs and indicators they are made from."""
-        known = [stage for stages_of_set in PANEL_ONLY_SETS for stage in stages_of_set]
-        needed, formulas = set(columns_of(stages)), []
-        for stage in reversed(known + [stage for stage in stages if stage not in known]):
-            own = {name: formula for name, formula in stage().items() if name in needed}
-            needed.update(*(series_named(formula) for formula in own.values()))
-            formulas.append(own)
-        inputs = [v for v in self.variables if needed & {v, f"{v}_extended"}]
-        return apply_stages(self.selected_panel(inputs), [lambda own=own: own for own in reversed(formulas) if own])
+        """Input series by scenario and year; the feed is filtered to them before it is shuffled."""
+        feed, series = self.curated, self.variables
+        if self.series is not None:
+            feed, series = feed.filter(F.col("variable").isin(self.series)), self.series
+        panel = build_input_panel(feed, self.scenarios, series, drop_anchor=self.drop_anchor)
+        return self.shock(panel) if self.shock else panel
 
     # rates and terms --------------------------------------------------------
     @cached_property
@@ -173,7 +213,7 @@ class DebtModel:
 
     @cached_property
     def fx_ledger_pv(self) -> DataFrame:
-        return materialize(fx_debt_pv(self.fx_ledger, self.unit_values), "fx_ledger")
+        return fx_debt_pv(self.fx_ledger, self.unit_values)
 
     # LC path ----------------------------------------------------------------
     @cached_property
@@ -190,7 +230,7 @@ class DebtModel:
 
     @cached_property
     def vintage_pv(self) -> DataFrame:
-        return materialize(lc_vintage_pv(self.vintage_schedule), "lc_vintages")
+        return lc_vintage_pv(self.vintage_schedule)
 
     @cached_property
     def lc_ledger(self) -> DataFrame:
@@ -217,63 +257,37 @@ class DebtModel:
     def old_pv(self) -> DataFrame:
         return old_debt_present_value(self.input_panel, self.scenarios)
 
-    @cached_property
-    def nodes(self) -> DataFrame:
-        """Every roll-up node, plus ``NEW_MLT``, as long rows."""
-        mlt = self.new_mlt.select(
-            *KEY, F.lit("total").alias("level"), F.lit(NEW_MLT).alias("node"), YEAR,
-            "disbursement", "interest", "amortization", "pv", "stock",
-        )
-        return materialize(self.fx_rollup.unionByName(self.lc_rollup).unionByName(mlt), "nodes")
-
-    @cached_property
-    def new_mlt_pv_at_issue(self) -> DataFrame:
-        """``edd_387``: PV at issue of the year's new MLT borrowing, by scenario and year."""
-        fx = self.fx_ledger_pv
-        fx_counts = F.col("creditor_group").isin(*EXTERNAL_GROUPS, "New_dom_nr_fc") | (
-            ~F.col("residency_based") & (F.col("creditor_group") == "New_dom_fc")
-        )
-        fx_part = fx.filter(fx_counts).select(
-            *KEY, YEAR, (F.col("disbursement") * F.col("u") / 100.0).alias("v")
-        )
-        vin = self.vintage_pv
-        lc_part = vin.filter(
-            (F.col(YEAR) == F.col("issue_year"))
-            & F.col("residency_based")
-            & (F.col("creditor_group") == "New_dom_nr_lc")
-        ).select(*KEY, YEAR, F.col("pv_usd").alias("v"))
-        base = fx.select(*KEY, YEAR).distinct()
-        sums = fx_part.unionByName(lc_part).groupBy(*KEY, YEAR).agg(F.sum(z("v")).alias("edd_387"))
-        return base.join(sums, [*KEY, YEAR], "left").select(
-            *KEY, YEAR, F.coalesce("edd_387", F.lit(0.0)).alias("edd_387")
-        )
-
     # panels -----------------------------------------------------------------
     @cached_property
-    def macro_panel(self) -> DataFrame:
-        """Input panel plus every indicator set that needs no ledger."""
-        return apply_stages(self.input_panel, [st for stages in PANEL_ONLY_SETS for st in stages])
-
-    @cached_property
-    def debt_panel(self) -> DataFrame:
-        """The full model: inputs, indicators, residual financing and baseline ratios."""
-        df = self.macro_panel
-        df = df.join(node_series(self.nodes, NODE_SERIES), [*KEY, YEAR], "left")
-        old_total = self.old_pv.filter(F.col("creditor") == OLD_TOTAL).select(
-            *KEY, YEAR, F.col("pv").alias("OLD_EXT_PV")
-        )
-        df = df.join(old_total, [*KEY, YEAR], "left")
-        df = apply_stages(df, [st for stages in LEDGER_SETS for st in stages])
-        bill = self.filled_curves.filter(F.col("instrument") == RESIDUAL_BILL).select(
-            *KEY, YEAR, F.col("rate").alias("_bill_rate")
-        )
-        df = df.join(bill, [*KEY, YEAR], "left")
-        df = residual_financing(df, "i5_112_prime", "_bill_rate", out="i5_112")
-        df = residual_interest(df, "i5_112", "_bill_rate", out="residual_financing_interest")
-        df = df.withColumn(
-            "residual_financing_interest", F.coalesce("residual_financing_interest", F.lit(0.0))
-        )
-        df = apply_stages(df, indicators.PUBLIC_DEBT_SERVICE)
-        df = df.join(self.new_mlt_pv_at_issue, [*KEY, YEAR], "left")
-        df = apply_stages(df, [st for stages in [*BASELINE_SETS, baseline.GRANT_EQUIVALENT] for st in stages])
-        return df.drop("_bill_rate")
+    def every_series(self) -> list[str]:
+        """All series of the model: inputs, ledgers by instrument and group, and derived series."""
+        derived = [*columns_of(BEFORE_RESIDUAL), RESIDUAL, RESIDUAL_INTEREST, *columns_of(AFTER_RESIDUAL)]
+        ledgers = [name for name in ledger_series(self.instruments) if not name.endswith(ISSUE)]
+        names = [*self.variables, *ledgers, *derived]
+        return [name for name in dict.fromkeys(names) if not name.startswith("_")]
+
+    def panel(self, wanted: Iterable[str]) -> DataFrame:
+        """``wanted`` series (and the settings) by scenario and year, computing only what they depend on."""
+        wanted = list(wanted)
+        needed = set(wanted)
+        after = _needed_formulas(AFTER_RESIDUAL, needed)
+        rolls_over = bool(needed & {RESIDUAL, RESIDUAL_INTEREST})
+        needed.update([GAP] if rolls_over else [])
+        before = _needed_formulas(BEFORE_RESIDUAL, needed)
+        from_ledgers = [name for name in ledger_series(self.instruments) if name in needed]
+        inputs = {v for v in self.variables if needed & {v, f"{v}_extended"}}
+        if from_ledgers:
+            inputs |= {i.disbursement_series for i in self.instruments} | set(EXTRAPOLATED)
+        model = self.reading(inputs | self.shock_series)
+        df = model.input_panel
+        if from_ledgers:
+            ledgers = instrument_rows(model.fx_ledger_pv, model.lc_ledger)
+            df = df.join(node_series(ledgers, from_ledgers), [*KEY, YEAR], "left")
+        df = apply_stages(df, before)
+        if rolls_over:
+            bill = self.filled_curves.filter(F.col("instrument") == RESIDUAL_BILL)
+            df = df.join(bill.select(*KEY, YEAR, F.col("rate").alias("_bill_rate")), [*KEY, YEAR], "left")
+            df = residual_financing(df, GAP, "_bill_rate", out=RESIDUAL)
+            df = residual_interest(df, RESIDUAL, "_bill_rate", out=RESIDUAL_INTEREST)
+            df = df.withColumn(RESIDUAL_INTEREST, F.coalesce(RESIDUAL_INTEREST, F.lit(0.0)))
+        return apply_stages(df, after).select(*KEY, YEAR, *SETTINGS, *wanted)

@@ -29,7 +29,7 @@ from debtflow.operators.panel import missing_inputs, to_panel, year_spine
 from debtflow.operators.rollups import MEASURES
 from debtflow.operators.rollups import new_borrowing_summary as borrowing_summary
 from debtflow.plans.model import DebtModel
-from debtflow.sources.curation import quarantined_observations as quarantine_lines
+from debtflow.sources.curation import write_curation
 from debtflow.sources.sheets import ingest_input_sheets as sheet_values
 from debtflow.sources.tables import table_path
 from debtflow.streaming.upserts import read_current, start_observation_upserts
@@ -37,27 +37,43 @@ from debtflow.streaming.upserts import read_current, start_observation_upserts
 PANEL_KEY = (*KEY, YEAR)
 
 
-def _panel_set(model_panel: DataFrame, stages) -> DataFrame:
-    return model_panel.select(*PANEL_KEY, *columns_of(stages))
+# inputs ------------------------------------------------------------------------
+def _new_folder(spark: SparkSession, name: str) -> str:
+    root = ensure_checkpoint_dir(spark)
+    if root is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-# inputs ------------------------------------------------------------------------
-def curate_observations(spark: SparkSession, path: str) -> DataFrame:
-    """One current value per scenario, series and year (latest revision wins)."""
-    return DebtModel(spark, path).curated
+def _curation(spark: SparkSession, path: str, folder: str | None) -> tuple[str, str]:
+    t = DebtModel(spark, path).tables
+    folder = folder or _new_folder(spark, "curation")
+    return write_curation(t.observations, t.scenarios, t.series_catalog, folder)
 
 
-def quarantined_observations(spark: SparkSession, path: str) -> DataFrame:
-    """Observation lines rejected by curation, one per line id, with the reason."""
-    m = DebtModel(spark, path)
-    t = m.tables
-    return quarantine_lines(t.observations, t.scenarios, t.series_catalog)
+def curate_observations(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """One current value per scenario, series and year (latest revision wins).
+
+    Writes the curated values and the rejected lines as tables to ``folder``, by
+    default a new one in the checkpoint folder, and returns the curated table.
+    """
+    return spark.read.parquet(_curation(spark, path, folder)[0])
 
 
-def ingest_input_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """Parsed annual values from the latest wide input sheet of each borrower scenario."""
-    m = DebtModel(spark, path)
-    return sheet_values(m.tables.sheet_rows, m.tables.series_catalog)
+def quarantined_observations(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Observation lines rejected by curation, one per line id, with the reason; writes what curation writes."""
+    return spark.read.parquet(_curation(spark, path, folder)[1])
+
+
+def ingest_input_sheets(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Parsed annual values from the latest wide input sheet of each borrower scenario.
+
+    Writes them as table ``sheet_values`` to ``folder`` (by default a new one in the checkpoint folder).
+    """
+    t = DebtModel(spark, path).tables
+    table = f"{folder or _new_folder(spark, 'sheets')}/sheet_values"
+    sheet_values(t.sheet_rows, t.series_catalog).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def check_missing_inputs(spark: SparkSession, path: str) -> DataFrame:
@@ -107,7 +123,7 @@ def exchange_rate_trend(spark: SparkSession, path: str) -> DataFrame:
 def extrapolated_exchange_rates(spark: SparkSession, path: str) -> DataFrame:
     """ENDE and ENDA on every horizon year, extended geometrically past the last value."""
     m = DebtModel(spark, path)
-    return m.selected_panel(["ENDE", "ENDA"]).select(
+    return m.reading(["ENDE", "ENDA"]).input_panel.select(
         *PANEL_KEY,
         F.col("ENDE").alias("ende"),
         F.col("ENDA").alias("enda"),
@@ -145,32 +161,32 @@ def unit_pv(spark: SparkSession, path: str) -> DataFrame:
 
 def fx_amortization(spark: SparkSession, path: str) -> DataFrame:
     """Equal-principal amortization of past disbursements, by FX-path instrument and year."""
-    return fx_ops.fx_amortization(DebtModel(spark, path).fx_flows).select(
+    return fx_ops.fx_amortization(DebtModel(spark, path).of_instruments("fx").fx_flows).select(
         *KEY, "instrument", YEAR, "disbursement", "amortization"
     )
 
 
 def fx_debt_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Yearly ledger of each FX-path instrument."""
-    return DebtModel(spark, path).fx_ledger.select(*FX_LEDGER_COLUMNS)
+    return DebtModel(spark, path).of_instruments("fx").fx_ledger.select(*FX_LEDGER_COLUMNS)
 
 
 def fx_debt_pv(spark: SparkSession, path: str) -> DataFrame:
     """PV of each FX-path instrument's outstanding new debt, by year."""
-    return DebtModel(spark, path).fx_ledger_pv.select(*KEY, "instrument", YEAR, "pv")
+    return DebtModel(spark, path).of_instruments("fx").fx_ledger_pv.select(*KEY, "instrument", YEAR, "pv")
 
 
 # LC path -----------------------------------------------------------------------
 def debt_vintages(spark: SparkSession, path: str) -> DataFrame:
     """Each year's local-currency issue with its issue-year rate."""
-    return DebtModel(spark, path).vintages.select(
+    return DebtModel(spark, path).of_instruments("lc").vintages.select(
         *KEY, "instrument", "issue_year", "amount", "rate", "grace", "maturity"
     )
 
 
 def lc_vintage_schedule(spark: SparkSession, path: str) -> DataFrame:
     """Every vintage's repayment schedule over its life, in LCU and USD."""
-    return DebtModel(spark, path).vintage_schedule.select(
+    return DebtModel(spark, path).of_instruments("lc").vintage_schedule.select(
         *KEY,
         "instrument",
         "issue_year",
@@ -187,14 +203,14 @@ def lc_vintage_schedule(spark: SparkSession, path: str) -> DataFrame:
 
 def lc_vintage_pv(spark: SparkSession, path: str) -> DataFrame:
     """PV of every vintage in USD: the lesser of stock and discounted remaining service."""
-    return DebtModel(spark, path).vintage_pv.select(
+    return DebtModel(spark, path).of_instruments("lc").vintage_pv.select(
         *KEY, "instrument", "issue_year", YEAR, "npv_usd", "pv_usd"
     )
 
 
 def lc_debt_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Yearly ledger of each LC-path instrument summed over its vintages."""
-    return DebtModel(spark, path).lc_ledger.select(
+    return DebtModel(spark, path).of_instruments("lc").lc_ledger.select(
         *KEY, "instrument", YEAR, "disbursement", "disbursement_usd", *LC_MEASURES
     )
 
@@ -202,27 +218,27 @@ def lc_debt_ledger(spark: SparkSession, path: str) -> DataFrame:
 # roll-ups ----------------------------------------------------------------------
 def fx_financing_rollup(spark: SparkSession, path: str) -> DataFrame:
     """FX ledgers rolled up by instrument, sub-group, creditor group and external total."""
-    return DebtModel(spark, path).fx_rollup
+    return DebtModel(spark, path).of_instruments("fx").fx_rollup
 
 
 def lc_financing_rollup(spark: SparkSession, path: str) -> DataFrame:
     """LC ledgers rolled up by instrument and creditor group, in USD."""
-    return DebtModel(spark, path).lc_rollup
+    return DebtModel(spark, path).of_instruments("lc").lc_rollup
 
 
 def new_external_debt(spark: SparkSession, path: str) -> DataFrame:
     """New external borrowing over all external creditor groups."""
-    return DebtModel(spark, path).new_external
+    return DebtModel(spark, path).of_instruments("fx").new_external
 
 
 def new_mlt_debt(spark: SparkSession, path: str) -> DataFrame:
     """New MLT external debt on the scenario's debt basis."""
-    return DebtModel(spark, path).new_mlt
+    return DebtModel(spark, path).of_instruments().new_mlt
 
 
 def new_borrowing_summary(spark: SparkSession, path: str) -> DataFrame:
     """Stock, service and PV of all new borrowing, in USD, by scenario and year."""
-    m = DebtModel(spark, path)
+    m = DebtModel(spark, path).of_instruments()
     return borrowing_summary(m.fx_ledger_pv, m.lc_ledger)
 
 
@@ -236,6 +252,7 @@ def instrument_measure(
     known = {i.instrument: i for i in m.instruments}
     if instrument not in known:
         raise ValueError(f"unknown instrument {instrument!r}")
+    m = m.of_instruments(known[instrument].path)
     if known[instrument].path == "fx":
         rows = m.fx_ledger_pv.filter(F.col("instrument") == instrument).select(
             *PANEL_KEY, F.col(measure).alias("value")
@@ -245,26 +262,26 @@ def instrument_measure(
         rows = m.lc_ledger.filter(F.col("instrument") == instrument).select(
             *PANEL_KEY, F.col(usd).alias("value")
         )
-    return m.input_panel.select(*PANEL_KEY).join(rows, list(PANEL_KEY), "left")
+    return year_spine(m.scenarios).select(*PANEL_KEY).join(rows, list(PANEL_KEY), "left")
 
 
 # old debt ----------------------------------------------------------------------
 def old_debt_present_value(spark: SparkSession, path: str) -> DataFrame:
     """PV of old external debt service by creditor and in total."""
     m = DebtModel(spark, path)
-    return old_debt_value(m.selected_panel([f"OLD_{c}" for c in OLD_CREDITORS]), m.scenarios)
+    return old_debt_value(m.reading(f"OLD_{c}" for c in OLD_CREDITORS).input_panel, m.scenarios)
 
 
 def debt_runoff(spark: SparkSession, path: str) -> DataFrame:
     """Run-off of old debt stocks less cumulative scheduled principal."""
     m = DebtModel(spark, path)
     series = sorted({name for pair in RUNOFF_PAIRS for name in pair})
-    return runoff_rows(m.selected_panel(series), m.scenarios)
+    return runoff_rows(m.reading(series).input_panel, m.scenarios)
 
 
 def residual_financing(spark: SparkSession, path: str) -> DataFrame:
     """The financing gap rolled over in one-year local bills, years ``P-1..T``."""
-    panel = DebtModel(spark, path).debt_panel
+    panel = DebtModel(spark, path).panel(["i5_112"])
     return panel.filter(F.col(YEAR) >= F.col("projection_year") - 1).select(
         *PANEL_KEY, F.col("i5_112").alias("residual")
     )
@@ -272,69 +289,67 @@ def residual_financing(spark: SparkSession, path: str) -> DataFrame:
 
 def residual_interest(spark: SparkSession, path: str) -> DataFrame:
     """Interest due on the rolled-over residual financing, years ``P..T``."""
-    panel = DebtModel(spark, path).debt_panel
+    panel = DebtModel(spark, path).panel(["residual_financing_interest"])
     return panel.filter(F.col(YEAR) >= F.col("projection_year")).select(
         *PANEL_KEY, F.col("residual_financing_interest").alias("interest")
     )
 
 
 # indicator sets ------------------------------------------------------------------
-def _macro(spark: SparkSession, path: str, stages) -> DataFrame:
-    return _panel_set(DebtModel(spark, path).indicator_panel(stages), stages)
-
-
-def _full(spark: SparkSession, path: str, stages) -> DataFrame:
-    return _panel_set(DebtModel(spark, path).debt_panel, stages)
+def _series_of(spark: SparkSession, path: str, stages) -> DataFrame:
+    """The series that ``stages`` define, by scenario and year."""
+    names = [name for name in columns_of(stages) if not name.startswith("_")]
+    return DebtModel(spark, path).panel(names).select(*PANEL_KEY, *names)
 
 
 def growth_and_prices(spark: SparkSession, path: str) -> DataFrame:
     """Real growth, USD deflator and its change, and depreciation."""
-    return _macro(spark, path, indicators.GROWTH_AND_PRICES).select(
+    return _series_of(spark, path, indicators.GROWTH_AND_PRICES).select(
         *PANEL_KEY, *indicators.GROWTH_AND_PRICES_COLUMNS
     )
 
 
 def fiscal_and_trade_balances(spark: SparkSession, path: str) -> DataFrame:
     """Budget and trade deficits, primary balance, transfers, grants, FDI, other flows."""
-    return _macro(spark, path, indicators.FISCAL_AND_TRADE)
+    return _series_of(spark, path, indicators.FISCAL_AND_TRADE)
 
 
 def commodity_shares(spark: SparkSession, path: str) -> DataFrame:
     """Fuel and non-fuel trade as fractions of exports and imports."""
-    return _macro(spark, path, indicators.COMMODITY_SHARES)
+    return _series_of(spark, path, indicators.COMMODITY_SHARES)
 
 
 def revenue_and_grants(spark: SparkSession, path: str) -> DataFrame:
     """Revenue excluding grants, grants and the aid-flow memo item."""
-    return _macro(spark, path, indicators.REVENUE_AND_GRANTS).select(
+    return _series_of(spark, path, indicators.REVENUE_AND_GRANTS).select(
         *PANEL_KEY, "mdd_45", "mdd_46", "mdd_95", "mdd_98", "mdd_104", "mdd_105", "mdd_103"
     )
 
 
 def domestic_debt(spark: SparkSession, path: str) -> DataFrame:
     """Locally issued debt counted as domestic, LCU."""
-    return _macro(spark, path, indicators.DOMESTIC_DEBT).select(
+    return _series_of(spark, path, indicators.DOMESTIC_DEBT).select(
         *PANEL_KEY, "i3_186", "i3_188", "i3_187", "i3_189", "i3_190", "i3_192", "i3_191"
     )
 
 
 def locally_issued_external_debt(spark: SparkSession, path: str) -> DataFrame:
     """Locally issued debt counted as external, USD."""
-    return _macro(spark, path, indicators.LOCALLY_ISSUED_EXTERNAL).select(
+    return _series_of(spark, path, indicators.LOCALLY_ISSUED_EXTERNAL).select(
         *PANEL_KEY, "i3_204", "i3_206", "i3_205", "i3_207", "i3_208"
     )
 
 
 def old_local_debt_runoff(spark: SparkSession, path: str) -> DataFrame:
     """Run-off of old local debt by holder and currency."""
-    return _macro(spark, path, indicators.OLD_LOCAL_RUNOFF).select(
+    return _series_of(spark, path, indicators.OLD_LOCAL_RUNOFF).select(
         *PANEL_KEY, "i5_162", "i5_164", "i5_163", "i5_166", "i5_168", "i5_167"
     )
 
 
 def old_creditor_service(spark: SparkSession, path: str) -> DataFrame:
     """Old external debt service by creditor class and its implied interest."""
-    return _macro(spark, path, indicators.OLD_CREDITOR_SERVICE).select(
+    return _series_of(spark, path, indicators.OLD_CREDITOR_SERVICE).select(
         *PANEL_KEY,
         "OLD_MULT_TOTAL",
         "OLD_OTHER_MULT_TOTAL",
@@ -349,7 +364,7 @@ def old_creditor_service(spark: SparkSession, path: str) -> DataFrame:
 
 def old_external_service(spark: SparkSession, path: str) -> DataFrame:
     """Old external service including locally issued debt held abroad."""
-    return _macro(spark, path, indicators.OLD_EXTERNAL_SERVICE).select(
+    return _series_of(spark, path, indicators.OLD_EXTERNAL_SERVICE).select(
         *PANEL_KEY,
         "edd_50", "edd_51", "edd_49", "edd_53", "edd_56", "edd_57", "edd_55", "edd_61", "edd_62", "edd_63",
     )
@@ -357,12 +372,12 @@ def old_external_service(spark: SparkSession, path: str) -> DataFrame:
 
 def old_mlt_stock(spark: SparkSession, path: str) -> DataFrame:
     """Old MLT external stock excluding arrears."""
-    return _macro(spark, path, indicators.OLD_MLT_STOCK).select(*PANEL_KEY, "edd_58", "edd_67")
+    return _series_of(spark, path, indicators.OLD_MLT_STOCK).select(*PANEL_KEY, "edd_58", "edd_67")
 
 
 def short_term_external_debt(spark: SparkSession, path: str) -> DataFrame:
     """Short-term external debt: bills falling due, stock, principal and interest."""
-    return _macro(spark, path, indicators.SHORT_TERM).select(
+    return _series_of(spark, path, indicators.SHORT_TERM).select(
         *PANEL_KEY,
         "i5_188", "i5_191", "i5_193", "edd_359", "edd_360", "edd_362", "edd_363", "edd_364",
         "edd_367", "edd_368",
@@ -371,8 +386,7 @@ def short_term_external_debt(spark: SparkSession, path: str) -> DataFrame:
 
 def percent_of_gdp(spark: SparkSession, path: str) -> DataFrame:
     """Trade, transfer and FDI flows as percent of GDP."""
-    panel = DebtModel(spark, path).indicator_panel(indicators.PERCENT_OF_GDP)
-    return panel.select(
+    return _series_of(spark, path, indicators.PERCENT_OF_GDP).select(
         *PANEL_KEY,
         "BX_per_GDP",
         "BM_per_GDP",
@@ -385,7 +399,7 @@ def percent_of_gdp(spark: SparkSession, path: str) -> DataFrame:
 
 def external_debt_stock(spark: SparkSession, path: str) -> DataFrame:
     """Public, private and total external debt stocks."""
-    return _full(spark, path, indicators.EXTERNAL_DEBT_STOCK).select(
+    return _series_of(spark, path, indicators.EXTERNAL_DEBT_STOCK).select(
         *PANEL_KEY,
         "mdd_9", "mdd_10", "mdd_8", "mdd_12", "mdd_13", "mdd_11", "mdd_6", "mdd_70", "mdd_81",
         "mdd_85", "mdd_89",
@@ -394,7 +408,7 @@ def external_debt_stock(spark: SparkSession, path: str) -> DataFrame:
 
 def external_debt_service(spark: SparkSession, path: str) -> DataFrame:
     """External interest and amortization, public and total."""
-    return _full(spark, path, indicators.EXTERNAL_DEBT_SERVICE).select(
+    return _series_of(spark, path, indicators.EXTERNAL_DEBT_SERVICE).select(
         *PANEL_KEY,
         "i8_17", "edd_118", "edd_136", "edd_184", "edd_375", "mdd_19", "mdd_18", "mdd_24",
         "mdd_25", "mdd_23",
@@ -403,17 +417,17 @@ def external_debt_service(spark: SparkSession, path: str) -> DataFrame:
 
 def ppg_debt_pv(spark: SparkSession, path: str) -> DataFrame:
     """PV of PPG external debt: old, arrears, new and short-term parts."""
-    return _full(spark, path, indicators.PPG_DEBT_PV)
+    return _series_of(spark, path, indicators.PPG_DEBT_PV)
 
 
 def external_financing_need(spark: SparkSession, path: str) -> DataFrame:
     """Balance-of-payments items and the gross external financing need."""
-    return _full(spark, path, indicators.EXTERNAL_FINANCING_NEED)
+    return _series_of(spark, path, indicators.EXTERNAL_FINANCING_NEED)
 
 
 def public_financing_need(spark: SparkSession, path: str) -> DataFrame:
     """Gross public financing need before residual financing, LCU."""
-    return _full(spark, path, indicators.PUBLIC_FINANCING_NEED).select(
+    return _series_of(spark, path, indicators.PUBLIC_FINANCING_NEED).select(
         *PANEL_KEY,
         "i5_143", "i5_151", "i5_140", "i5_42", "i5_174_prime", "i5_185_prime", "i5_48_prime",
         "i5_49", "i5_47_prime", "i5_52", "i5_54", "i5_56_prime",
@@ -422,33 +436,33 @@ def public_financing_need(spark: SparkSession, path: str) -> DataFrame:
 
 def financing_gap(spark: SparkSession, path: str) -> DataFrame:
     """Public financing need left after external and planned domestic financing."""
-    return _full(spark, path, indicators.FINANCING_GAP)
+    return _series_of(spark, path, indicators.FINANCING_GAP)
 
 
 def public_debt_service(spark: SparkSession, path: str) -> DataFrame:
     """New domestic and total debt service including the rolled-over gap; interest bill."""
-    return DebtModel(spark, path).debt_panel.select(
-        *PANEL_KEY,
+    names = (
         "i5_112", "residual_financing_interest", "i5_174", "i5_185", "i5_171", "i5_47", "i5_214",
         "mdd_21", "mdd_49",
     )
+    return DebtModel(spark, path).panel(names).select(*PANEL_KEY, *names)
 
 
 def external_debt_ratios(spark: SparkSession, path: str) -> DataFrame:
     """External debt as percent of GDP and its annual change."""
-    return _full(spark, path, baseline.EXTERNAL_DEBT_RATIOS)
+    return _series_of(spark, path, baseline.EXTERNAL_DEBT_RATIOS)
 
 
 def current_account_flows(spark: SparkSession, path: str) -> DataFrame:
     """Non-interest current account deficit and its parts, % of GDP."""
-    return _full(spark, path, baseline.CURRENT_ACCOUNT_FLOWS).select(
+    return _series_of(spark, path, baseline.CURRENT_ACCOUNT_FLOWS).select(
         *PANEL_KEY, "ble_17", "ble_19", "ble_20", "ble_18", "ble_21", "ble_22", "ble_23", "ble_24", "ble_31"
     )
 
 
 def baseline_assumptions(spark: SparkSession, path: str) -> DataFrame:
     """Baseline macro assumptions and the effective interest rate."""
-    return _full(spark, path, baseline.BASELINE_ASSUMPTIONS).select(
+    return _series_of(spark, path, baseline.BASELINE_ASSUMPTIONS).select(
         *PANEL_KEY,
         "ble_46", "ble_48", "ble_49", "ble_50", "ble_51", "ble_52", "ble_53", "ble_54",
         "Effective_interest_rate", "ble_55", "ble_56", "ble_57", "ble_58", "ble_59", "ble_60",
@@ -458,7 +472,7 @@ def baseline_assumptions(spark: SparkSession, path: str) -> DataFrame:
 
 def debt_dynamics(spark: SparkSession, path: str) -> DataFrame:
     """Change in the external debt ratio split into its drivers."""
-    return _full(spark, path, baseline.DEBT_DYNAMICS).select(
+    return _series_of(spark, path, baseline.DEBT_DYNAMICS).select(
         *PANEL_KEY,
         "ble_43", "ble_43b", "ble_26", "ble_27", "ble_28", "ble_29", "ble_25", "ble_16", "ble_30", "ble_42",
     )
@@ -466,7 +480,7 @@ def debt_dynamics(spark: SparkSession, path: str) -> DataFrame:
 
 def debt_burden_ratios(spark: SparkSession, path: str) -> DataFrame:
     """Headline debt-burden ratios."""
-    return _full(spark, path, baseline.DEBT_BURDEN_RATIOS).select(
+    return _series_of(spark, path, baseline.DEBT_BURDEN_RATIOS).select(
         *PANEL_KEY,
         "ble_33", "ble_35", "ble_34", "ble_36", "ble_37", "ble_38", "mdd71", "ble_39", "ble_40", "ble_41",
     )
@@ -474,22 +488,24 @@ def debt_burden_ratios(spark: SparkSession, path: str) -> DataFrame:
 
 def grant_equivalent_financing(spark: SparkSession, path: str) -> DataFrame:
     """Grants plus the concessional part of new MLT external borrowing."""
-    return DebtModel(spark, path).debt_panel.select(*PANEL_KEY, "edd_387", "ble_65", "ble_64")
+    names = ("edd_387", "ble_65", "ble_64")
+    return DebtModel(spark, path).panel(names).select(*PANEL_KEY, *names)
 
 
 def domestic_debt_usd(spark: SparkSession, path: str) -> DataFrame:
     """Domestic debt stocks and service in USD."""
-    return _macro(spark, path, baseline.DOMESTIC_DEBT_USD)
+    return _series_of(spark, path, baseline.DOMESTIC_DEBT_USD)
 
 
 def debt_composition(spark: SparkSession, path: str) -> DataFrame:
     """Debt composition memo items."""
-    return _full(spark, path, baseline.DEBT_COMPOSITION)
+    return _series_of(spark, path, baseline.DEBT_COMPOSITION)
 
 
 def build_debt_panel(spark: SparkSession, path: str) -> DataFrame:
     """The whole model as one wide panel: inputs, ledger nodes, indicators and ratios."""
-    return DebtModel(spark, path).debt_panel
+    m = DebtModel(spark, path)
+    return m.panel(m.every_series)
 
 
 # streaming -----------------------------------------------------------------------

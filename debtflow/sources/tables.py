@@ -18,6 +18,7 @@ TABLES = (
     "observations",
     "scenarios",
     "sheet_rows",
+    "simulations",
     "instruments",
     "rate_curves",
     "repayment_profiles",
