@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
-from pathlib import Path
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,23 +11,6 @@ from debtflow.operators.rollups import EXTERNAL_GROUPS, MEASURES
 from debtflow.plans import queries as jobs
 from debtflow.plans.model import DebtModel
 from debtflow.sources.curation import curate_observations
-from debtflow.sources.tables import TABLES
-
-
-@pytest.fixture(scope="module")
-def both_bases(sf0001):
-    """The smallest tables, with every other scenario switched to the currency basis.
-
-    The switch is made up for the test, so that both debt definitions occur.
-    """
-    folder = Path(tempfile.mkdtemp(prefix="both-bases-"))
-    for name in TABLES:
-        table = pq.read_table(f"{sf0001}/{name}.parquet")
-        if name == "scenarios":
-            flags = [i % 2 == 0 for i in range(table.num_rows)]
-            table = table.set_column(table.schema.get_field_index("residency_based"), "residency_based", pa.array(flags))
-        pq.write_table(table, folder / f"{name}.parquet")
-    return str(folder)
 
 
 @pytest.fixture(scope="module")
