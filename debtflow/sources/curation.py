@@ -103,6 +103,13 @@ def curate_observations(
     return current_values(classify_lines(observations, scenarios, series_catalog))
 
 
+def quarantined_observations(
+    observations: DataFrame, scenarios: DataFrame, series_catalog: DataFrame
+) -> DataFrame:
+    """Rejected lines of the feed, without writing them."""
+    return rejected_lines(classify_lines(observations, scenarios, series_catalog))
+
+
 def write_curation(
     observations: DataFrame, scenarios: DataFrame, series_catalog: DataFrame, folder: str
 ) -> tuple[str, str]:
