@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +23,18 @@ from debtflow.config import ensure_checkpoint_dir
 from debtflow.llm import mixing, near_duplicates, packing, secrets, toxicity
 from debtflow.llm.common import cut_lineage
 
-#: Documents with at least this toxicity score are rejected.
-REJECTED_SCORE = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score below ``REJECTED_SCORE``; learns from the labelled ones among them."""
+    """Keep the documents that score below ``toxicity.THRESHOLD``; learns from the labelled ones among them.
+
+    Where even an empty text scores higher, the labels tell too little, and only documents with toxic words go.
+    """
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(toxicity.tag(model, F.col("text"))["score"] < REJECTED_SCORE)
+    tagged = docs.withColumn("_found", toxicity.tag(model, F.col("text")))
+    clean = F.col("_found.score") < toxicity.THRESHOLD
+    if 1 / (1 + np.exp(-model.calibration[0])) >= toxicity.THRESHOLD:
+        clean |= F.size("_found.spans") == 0
+    return tagged.where(clean).drop("_found")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

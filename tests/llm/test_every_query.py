@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from debtflow.llm import (
@@ -44,6 +45,14 @@ def test_odd_and_empty_tables(spark, odd_folder, empty_folder, query):
     assert query(spark, empty_folder).collect() == []
 
 
+def test_pipeline_drops_what_counts_as_toxic(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, 0.29), (2, 0.3), (3, 0.45), (4, 0.9)], "doc_id long, text double")
+    monkeypatch.setattr(toxicity, "train", lambda *_: toxicity.ToxicityModel(None, None, [-4.0, 0.0, 0.0]))
+    monkeypatch.setattr(toxicity, "tag", lambda _, score: F.struct(score.alias("score")))
+    monkeypatch.setattr(type(spark.read), "parquet", lambda *_: None)
+    assert [r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, "").collect()] == [1]
+
+
 def test_pipeline_keeps_columns_and_one_of_each_group(spark, odd_folder, empty_folder):
     docs = spark.read.parquet(f"{odd_folder}/documents.parquet")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs.union(docs.limit(3)), odd_folder)
