@@ -2,8 +2,10 @@
 
 Three patterns find assigned secrets, cloud access keys and long hexadecimal
 strings. Any other long string is compared by two Markov models of characters,
-one learnt from random strings and one from ordinary identifiers; it is a
-secret when the log-likelihood ratio speaks for the random one.
+one learnt from random strings and one from ordinary words, identifiers and
+numbers; it is a secret when the log-likelihood ratio speaks for the random one.
+The ordinary model also knows how paths, dates and rule lines are built, since
+a corpus may hold none to learn from.
 
 Spans count code points, end exclusive. A null or empty text has none.
 """
@@ -17,8 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from debtflow.llm.common import cut_lineage
-
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]+"
@@ -29,15 +29,24 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 LEAST_LOG_RATIO = np.log(1e4)
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SAMPLE_DOCUMENTS = 20_000
+#: Strings too short to be judged, whatever they hold, and longer ones of letters: what ordinary text is learnt from.
+ORDINARY = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{8,15}|[A-Za-z][A-Za-z_-]{15,})(?![A-Za-z0-9+/_=-])"
 #: Weight of a character's overall frequency among the pairs seen after another one.
 PRIOR_PAIRS = 20
+#: Upper case, lower case, digits and separators, and how often ordinary strings go from one (row) to another (column).
+CLASSES = np.repeat([0, 1, 2, 3], [26, 26, 10, 5])
+CLASS_STEPS = np.array([[0.5, 0.3, 0.1, 0.1], [0.02, 0.8, 0.05, 0.13], [0.04, 0.04, 0.72, 0.2], [0.1, 0.3, 0.3, 0.3]])
+#: Share of ordinary pairs that follow only those steps, not the letters seen in the texts.
+CLASS_SHARE = 0.2
+#: Share of random pairs that are any two characters, as known secrets may all be of one format.
+EVEN_SHARE = 0.5
 SPAN = "struct<kind:string,start:int,end:int>"
 
 
 def labelled_strings(documents: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """``value, secret`` from at most ``rows`` documents (lowest hash of the id).
 
-    What the patterns find is labelled secret, every word of eight letters or more ordinary.
+    What the patterns find is labelled secret; ``ORDINARY`` strings are not.
     """
     ids = documents.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
@@ -46,17 +55,26 @@ def labelled_strings(documents: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> Data
         F.regexp_extract_all("text", F.lit(f"({ACCESS})"), F.lit(1)),
         F.regexp_extract_all("text", F.lit(r"\b([0-9a-f]{24,})\b"), F.lit(1)),
     ]
-    secret = F.filter(F.concat(*found), lambda x: F.length(x) >= 16)
-    ordinary = F.regexp_extract_all("text", F.lit(r"\b([A-Za-z][A-Za-z_-]{7,})\b"), F.lit(1))
-    return texts.select(F.explode(secret).alias("value"), F.lit(True).alias("secret")).union(
-        texts.select(F.explode(ordinary), F.lit(False))
+    secret = F.transform(F.filter(F.concat(*found), lambda x: F.length(x) >= 16), lambda x: F.struct(x.alias("value"), F.lit(True).alias("secret")))
+    ordinary = F.transform(
+        F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(1)), lambda x: F.struct(x.alias("value"), F.lit(False).alias("secret"))
     )
+    return texts.select(F.inline(F.concat(secret, ordinary)))
+
+
+def class_model() -> np.ndarray:
+    """Chance of each character after another one when only their classes count; separators mostly repeat."""
+    chance = CLASS_STEPS[CLASSES][:, CLASSES] / np.bincount(CLASSES)[CLASSES]
+    separators = np.flatnonzero(CLASSES == 3)
+    chance[np.ix_(separators, separators)] *= 0.2
+    chance[separators, separators] += 0.8 * CLASS_STEPS[3, 3]
+    return chance
 
 
 def train(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of every pair of characters from ``value, secret``.
 
-    Without any samples both models are uniform and nothing is judged a secret.
+    Without any secret among the samples, random strings are taken as uniform.
     """
     n = F.length("value")
     at = F.when(n > 1, F.sequence(F.lit(1), n - 1)).otherwise(F.array().cast("array<int>"))
@@ -69,8 +87,9 @@ def train(samples: DataFrame) -> np.ndarray:
     # Rare pairs fall back on how frequent their second character is.
     single = counts.sum(axis=1, keepdims=True) + 1
     counts += PRIOR_PAIRS * single / single.sum(axis=2, keepdims=True)
-    ordinary, random = np.log(counts / counts.sum(axis=2, keepdims=True))
-    return random - ordinary
+    ordinary, random = counts / counts.sum(axis=2, keepdims=True)
+    random = (1 - EVEN_SHARE) * random + EVEN_SHARE / len(ALPHABET)
+    return np.log(random) - np.log((1 - CLASS_SHARE) * ordinary + CLASS_SHARE * class_model())
 
 
 class Scanner:
@@ -138,7 +157,7 @@ def _listed(spans: Column) -> Column:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Number of secrets of each known format, a digest of their places, and all spans of every document."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    ratios = train(cut_lineage(labelled_strings(documents)))
+    ratios = train(labelled_strings(documents))
     found = documents.select("doc_id", find(ratios, F.col("text")).alias("found"))
 
     def count(kind: str) -> Column:
