@@ -45,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret in the texts by a mark, and bring ``n_chars`` up to date."""
-    ratios = secrets.train(cut_lineage(secrets.labelled_strings(docs)))
+    ratios = secrets.train(secrets.labelled_strings(docs))
     clean = docs.withColumn("text", secrets.redacted(ratios, F.col("text")))
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 

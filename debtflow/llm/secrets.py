@@ -28,7 +28,6 @@ KINDS = ("assign", "access", "hex", "random")
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 LEAST_LOG_RATIO = np.log(1e4)
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-SAMPLE_DOCUMENTS = 20_000
 #: Strings too short to be judged, whatever they hold, and longer ones of letters: what ordinary text is learnt from.
 ORDINARY = r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{8,15}|[A-Za-z][A-Za-z_-]{15,})(?![A-Za-z0-9+/_=-])"
 #: Weight of a character's overall frequency among the pairs seen after another one.
@@ -43,13 +42,11 @@ EVEN_SHARE = 0.5
 SPAN = "struct<kind:string,start:int,end:int>"
 
 
-def labelled_strings(documents: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """``value, secret`` from at most ``rows`` documents (lowest hash of the id).
+def labelled_strings(documents: DataFrame) -> DataFrame:
+    """``value, secret`` from all documents.
 
     What the patterns find is labelled secret; ``ORDINARY`` strings are not.
     """
-    ids = documents.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
     found = [
         F.regexp_extract_all("text", F.lit(f"(?i){ASSIGN}"), F.lit(2)),
         F.regexp_extract_all("text", F.lit(f"({ACCESS})"), F.lit(1)),
@@ -59,7 +56,7 @@ def labelled_strings(documents: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> Data
     ordinary = F.transform(
         F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(1)), lambda x: F.struct(x.alias("value"), F.lit(False).alias("secret"))
     )
-    return texts.select(F.inline(F.concat(secret, ordinary)))
+    return documents.select(F.inline(F.concat(secret, ordinary)))
 
 
 def class_model() -> np.ndarray:
