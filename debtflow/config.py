@@ -11,6 +11,7 @@ with it on, every join on ``(entity, scenario, year)`` would shuffle again.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -29,7 +30,7 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure the session has a reliable checkpoint folder, and return it.
 
     The folder the cluster names in ``spark.checkpoint.dir`` is used when set.
@@ -37,14 +38,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     cluster a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    named = spark.conf.get("spark.checkpoint.dir", None)
-    if named:
-        sc.setCheckpointDir(named)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="debtflow-checkpoints-"))
-        return sc.getCheckpointDir()
-    return None
+    if not sc.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="debtflow-checkpoints-"))
+    return sc.getCheckpointDir()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, the same in every session.
+
+    Spark's own checkpoint folder lies in it, under a name that is new in each session.
+    """
+    return ensure_checkpoint_dir(spark).rstrip("/").rpartition("/")[0]
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder that does not exist yet, where all executors can write."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"

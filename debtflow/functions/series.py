@@ -171,18 +171,17 @@ def apply_series_function(panel: DataFrame, name: str, function: Callable, **par
 
     ``function(table, **params)`` gets all years of one scenario in order, with
     the year as index, and returns a pandas Series of values by year. A year
-    that it leaves out is missing. A scenario's panel is a few dozen rows, so
+    that it leaves out is missing. It also sees the series that it replaces. A scenario's panel is a few dozen rows, so
     each call is small however many scenarios there are.
     """
-    rest = panel.drop(name)
 
     def with_series(table: pd.DataFrame) -> pd.DataFrame:
         table = table.sort_values(YEAR)
         values = function(table.set_index(YEAR), **params)
         return table.assign(**{name: values.reindex(table[YEAR]).to_numpy(dtype=float)})
 
-    schema = StructType([*rest.schema.fields, StructField(name, DoubleType())])
-    return rest.groupBy(*KEY).applyInPandas(with_series, schema)
+    schema = StructType([*panel.drop(name).schema.fields, StructField(name, DoubleType())])
+    return panel.groupBy(*KEY).applyInPandas(with_series, schema)
 
 
 def slice_years(df: DataFrame, start: Column | int | None = None, end: Column | int | None = None) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Extending series past their last observation (exchange rates).
+"""Extending series by their own past growth.
 
 For a series ``x`` on a scenario's dense year axis, the anchor is the last
-year with a value. A growth rate exists for year ``t`` when ``x(t)`` and
-``x(t-1)`` are both present and ``x(t-1)`` is not 0; the trend is the
-arithmetic mean of the last ``periods`` such rates up to the anchor. After
-the anchor, ``x(t) = x(anchor) * (1 + g)^(t - anchor)``; earlier gaps stay.
+year with a value, or a year that the caller chooses (a number, or a column
+such as the projection year). A growth rate exists for year ``t`` when ``x(t)``
+and ``x(t-1)`` are both present and ``x(t-1)`` is not 0; the trend is the
+arithmetic mean of the last ``periods`` such rates up to ``offset`` years before
+the anchor. After the anchor, ``x(t) = x(anchor) * (1 + g)^(t - anchor)``,
+whatever was delivered there; earlier gaps stay. An anchor outside the
+scenario's years leaves the series as it is.
 
 Everything is a window over one scenario's years, so it runs inside the
 panel's partitioning with no extra shuffle.
@@ -12,13 +15,20 @@ panel's partitioning with no extra shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtflow.functions.series import KEY, YEAR, div, lag, whole_series
 
 
-def trend_columns(df: DataFrame, x: str, periods: int = 5, prefix: str | None = None) -> DataFrame:
+def trend_columns(
+    df: DataFrame,
+    x: str,
+    periods: int = 5,
+    prefix: str | None = None,
+    anchor: Column | int | None = None,
+    offset: int = 0,
+) -> DataFrame:
     """Add ``<p>_anchor_year``, ``<p>_anchor_value``, ``<p>_growth``, ``<p>_n_rates``."""
     p = prefix or x
     val = F.col(x)
@@ -26,12 +36,15 @@ def trend_columns(df: DataFrame, x: str, periods: int = 5, prefix: str | None =
     rate = F.when(val.isNotNull() & prev.isNotNull() & (prev != 0), div(val, prev) - F.lit(1.0))
     later = Window.partitionBy(*KEY).orderBy(YEAR).rowsBetween(1, Window.unboundedFollowing)
     whole = whole_series()
+    possible = val.isNotNull() if anchor is None else F.col(YEAR) == anchor
     df = df.withColumns(
         {
             f"_{p}_rate": rate,
-            f"{p}_anchor_year": F.max(F.when(val.isNotNull(), F.col(YEAR))).over(whole),
+            f"{p}_anchor_year": F.max(F.when(possible, F.col(YEAR))).over(whole),
         }
     )
+    early = F.col(YEAR) <= F.col(f"{p}_anchor_year") - offset
+    df = df.withColumn(f"_{p}_rate", F.when(early, F.col(f"_{p}_rate")))
     df = df.withColumns(
         {
             f"_{p}_later": F.count(f"_{p}_rate").over(later),
@@ -56,6 +69,8 @@ def extrapolate(
     periods: int = 5,
     drop_anchor: bool = False,
     keep_trend: bool = False,
+    anchor: Column | int | None = None,
+    offset: int = 0,
 ) -> DataFrame:
     """Replace each of ``cols`` by its geometric extension past its anchor year.
 
@@ -65,7 +80,7 @@ def extrapolate(
     is left unchanged.
     """
     for x in cols:
-        df = trend_columns(df, x, periods, prefix=x)
+        df = trend_columns(df, x, periods, prefix=x, anchor=anchor, offset=offset)
         after = F.col(YEAR) > F.col(f"{x}_anchor_year")
         grown = F.col(f"{x}_anchor_value") * F.pow(
             F.lit(1.0) + F.col(f"{x}_growth"),

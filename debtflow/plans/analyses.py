@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from debtflow.config import new_folder
 from debtflow.functions.series import (
     KEY,
     YEAR,
@@ -22,11 +23,11 @@ from debtflow.functions.series import (
     slice_years as between_years,
     z,
 )
-from debtflow.operators.panel import attach_settings
+from debtflow.operators.panel import attach_settings, missing_inputs
 from debtflow.operators.rollups import EXTERNAL_TOTAL, MEASURES, NEW_MLT, instrument_rows
 from debtflow.plans.model import DebtModel
 from debtflow.sources.dimensions import catalog_variables
-from debtflow.sources.sheets import ingest_input_sheets
+from debtflow.sources.sheets import current_lines, ingest_input_sheets, line_values
 
 #: Headline ratios in percent, and the panel series that hold them.
 BURDEN_RATIOS = {
@@ -244,13 +245,20 @@ def ledger_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     return joined.select(*key, "residency_based", "ledger_total", "node_total", matches.alias("matches"))
 
 
-def sheet_debt_ratios(spark: SparkSession, path: str, first_year: int = 2006, last_year: int = 2070) -> DataFrame:
+def sheet_debt_ratios(
+    spark: SparkSession, path: str, folder: str | None = None, first_year: int = 2006, last_year: int = 2070
+) -> DataFrame:
     """Headline ratios and residual financing of borrowers known only from input sheets.
 
     Projections start after the last known stock of external debt, or in 2018.
+    Writes two tables to ``folder``, by default a new one in the shared folder:
+    ``series``, every series of the model for these runs, from which the ratios
+    are read, and ``missing_inputs``, the declared series that a run's sheet has no line for.
     """
+    folder = folder or new_folder(spark, "sheet-runs")
     t = DebtModel(spark, path).tables
-    values = ingest_input_sheets(t.sheet_rows, t.series_catalog).drop("file_name")
+    lines = current_lines(t.sheet_rows, t.series_catalog)
+    values = line_values(lines).drop("file_name")
     known_stock = (F.col("variable") == "PPG_X_MLT") & F.col(YEAR).between(first_year, last_year - 1)
     runs = values.groupBy(*KEY).agg(
         F.lit(first_year).alias("first_year"),
@@ -260,4 +268,7 @@ def sheet_debt_ratios(spark: SparkSession, path: str, first_year: int = 2006, la
         F.lit(5.0).alias("discount_rate"),
     )
     model = DebtModel(spark, path, scenarios=runs, curated=between_years(values, first_year, last_year))
-    return _ratios(model, {**HEADLINE_RATIOS, "residual": "i5_112"}).drop("projection_year")
+    missing_inputs(lines, runs, model.variables).write.parquet(f"{folder}/missing_inputs")
+    model.panel(model.every_series).write.parquet(f"{folder}/series")
+    ratios = {**HEADLINE_RATIOS, "residual": "i5_112"}
+    return spark.read.parquet(f"{folder}/series").select(*KEY, YEAR, *[F.col(c).alias(name) for name, c in ratios.items()])

@@ -9,14 +9,15 @@ builds only the stages its result needs.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from debtflow.config import ensure_checkpoint_dir
+from debtflow.config import new_folder, shared_folder
 from debtflow.functions.series import KEY, YEAR
 from debtflow.operators import baseline, indicators
-from debtflow.operators.extrapolation import trend_columns
+from debtflow.operators.extrapolation import extrapolate, trend_columns
 from debtflow.operators import fx_debt as fx_ops
 from debtflow.operators.fx_debt import FX_LEDGER_COLUMNS
 from debtflow.operators.indicators import columns_of
@@ -29,40 +30,40 @@ from debtflow.operators.panel import missing_inputs, to_panel, year_spine
 from debtflow.operators.rollups import MEASURES
 from debtflow.operators.rollups import new_borrowing_summary as borrowing_summary
 from debtflow.plans.model import DebtModel
-from debtflow.sources.curation import write_curation
+from debtflow.sources.curation import quarantined_observations as rejected_lines
 from debtflow.sources.sheets import ingest_input_sheets as sheet_values
 from debtflow.sources.tables import table_path
-from debtflow.streaming.upserts import read_current, start_observation_upserts
+from debtflow.streaming.upserts import file_status, read_current, start_observation_upserts
 
 PANEL_KEY = (*KEY, YEAR)
 
-
-# inputs ------------------------------------------------------------------------
-def _new_folder(spark: SparkSession, name: str) -> str:
-    root = ensure_checkpoint_dir(spark)
-    if root is None:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def _curation(spark: SparkSession, path: str, folder: str | None) -> tuple[str, str]:
-    t = DebtModel(spark, path).tables
-    folder = folder or _new_folder(spark, "curation")
-    return write_curation(t.observations, t.scenarios, t.series_catalog, folder)
+#: Series whose trend is compared with their projections: anchor, and years before it in which growth ends.
+TREND_ANCHORS = {
+    **dict.fromkeys(("NGDPD", "NGDP_R", "BX", "BM", "GRG", "GE"), ("projection_year", 1)),
+    "RES": (2014, 0),
+    "PPG_X_MLT": (None, 0),
+}
 
 
+# inputs ------------------------------------------------------------------------
 def curate_observations(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     """One current value per scenario, series and year (latest revision wins).
 
-    Writes the curated values and the rejected lines as tables to ``folder``, by
-    default a new one in the checkpoint folder, and returns the curated table.
+    Writes the tables ``curated_values`` and ``quarantine`` (the rejected lines) to
+    ``folder``, by default a new one in the shared folder, and returns the curated table.
     """
-    return spark.read.parquet(_curation(spark, path, folder)[0])
+    folder = folder or new_folder(spark, "curation")
+    quarantined_observations(spark, path, folder)
+    DebtModel(spark, path).curated.write.parquet(f"{folder}/curated_values")
+    return spark.read.parquet(f"{folder}/curated_values")
 
 
 def quarantined_observations(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
-    """Observation lines rejected by curation, one per line id, with the reason; writes what curation writes."""
-    return spark.read.parquet(_curation(spark, path, folder)[1])
+    """Observation lines rejected by curation, one per line id, with the reason; written as table ``quarantine``."""
+    t = DebtModel(spark, path).tables
+    table = f"{folder or new_folder(spark, 'curation')}/quarantine"
+    rejected_lines(t.observations, t.scenarios, t.series_catalog).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def ingest_input_sheets(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
@@ -71,7 +72,7 @@ def ingest_input_sheets(spark: SparkSession, path: str, folder: str | None = Non
     Writes them as table ``sheet_values`` to ``folder`` (by default a new one in the checkpoint folder).
     """
     t = DebtModel(spark, path).tables
-    table = f"{folder or _new_folder(spark, 'sheets')}/sheet_values"
+    table = f"{folder or new_folder(spark, 'sheets')}/sheet_values"
     sheet_values(t.sheet_rows, t.series_catalog).write.parquet(table)
     return spark.read.parquet(table)
 
@@ -132,6 +133,25 @@ def extrapolated_exchange_rates(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def trend_projections(
+    spark: SparkSession, path: str, anchors: Mapping[str, tuple[str | int | None, int]] = TREND_ANCHORS, periods: int = 5
+) -> DataFrame:
+    """Each series continued by its own past growth, beside what was delivered.
+
+    ``anchors`` gives each series' anchor (a year, a settings column such as
+    ``projection_year``, or None for its last value) and how many years before it growth is measured.
+    """
+    panel, rows = DebtModel(spark, path).reading(anchors).input_panel, []
+    for x, (anchor, offset) in anchors.items():
+        year = F.col(anchor) if isinstance(anchor, str) else anchor
+        panel = extrapolate(panel.withColumn(f"{x}_delivered", F.col(x)), [x], periods, keep_trend=True, anchor=year, offset=offset)
+        parts = {"delivered": f"{x}_delivered", "trend": x, "anchor_year": f"{x}_anchor_year", "growth": f"{x}_growth"}
+        rows.append(F.struct(F.lit(x).alias("variable"), *[F.col(c).alias(name) for name, c in parts.items()]))
+    return panel.select(*PANEL_KEY, F.explode(F.array(*rows)).alias("r")).select(
+        *KEY, "r.variable", YEAR, "r.delivered", "r.trend", "r.anchor_year", "r.growth"
+    )
+
+
 # rates and terms ---------------------------------------------------------------
 def filled_rate_curves(spark: SparkSession, path: str) -> DataFrame:
     """Domestic curve rates per scenario over the projection years, carried forward."""
@@ -280,11 +300,16 @@ def debt_runoff(spark: SparkSession, path: str) -> DataFrame:
 
 
 def residual_financing(spark: SparkSession, path: str) -> DataFrame:
-    """The financing gap rolled over in one-year local bills, years ``P-1..T``."""
-    panel = DebtModel(spark, path).panel(["i5_112"])
-    return panel.filter(F.col(YEAR) >= F.col("projection_year") - 1).select(
-        *PANEL_KEY, F.col("i5_112").alias("residual")
+    """The financing gap rolled over in one-year local bills, years ``P-1..T``.
+
+    Where projections begin in a scenario's first year, ``P-1`` lies before its panel.
+    """
+    m = DebtModel(spark, path)
+    rows = m.panel(["i5_112"]).filter(F.col(YEAR) >= F.col("projection_year") - 1)
+    opening = m.scenarios.filter("projection_year = first_year").select(
+        *KEY, (F.col("projection_year") - 1).alias(YEAR), F.lit(0.0).alias("residual")
     )
+    return rows.select(*PANEL_KEY, F.col("i5_112").alias("residual")).unionByName(opening)
 
 
 def residual_interest(spark: SparkSession, path: str) -> DataFrame:
@@ -512,19 +537,20 @@ def build_debt_panel(spark: SparkSession, path: str) -> DataFrame:
 def stream_observation_upserts(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     """Stream the observation feed into a keyed table of current values and return that table.
 
-    Target, quarantine and progress live in ``folder``, by default one under the
-    session's checkpoint folder that belongs to this feed; calling the job
-    again goes on where it stopped. It runs until the feed is read.
+    Target, quarantine and progress live in ``folder``, by default one in the
+    shared folder that belongs to this feed; calling the job again, also in a
+    new session, goes on where it stopped. It runs until the feed is read.
     """
+    source = table_path(path, "observations")
     if folder is None:
-        root = ensure_checkpoint_dir(spark)
-        if root is None:
-            raise RuntimeError("streaming upserts need spark.checkpoint.dir to name a shared folder")
-        folder = f"{root.rstrip('/')}/observation-upserts-{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
+        status = file_status(spark, source)
+        # A single file that was replaced is another feed; a folder grows.
+        feed = f"{source} {status.getModificationTime() if status.isFile() else ''}"
+        folder = f"{shared_folder(spark)}/observation-upserts-{uuid.uuid5(uuid.NAMESPACE_URL, feed).hex}"
     m = DebtModel(spark, path)
     query = start_observation_upserts(
         spark,
-        table_path(path, "observations"),
+        source,
         m.scenarios,
         m.tables.series_catalog,
         target=f"{folder}/target",

@@ -82,46 +82,21 @@ def latest_revision(lines: DataFrame) -> DataFrame:
     )
 
 
-def current_values(classified: DataFrame) -> DataFrame:
-    """Curated values of classified lines: one current value per ``(entity, scenario, variable, year)``."""
-    return latest_revision(classified.filter(F.col("reason").isNull())).select(*CURATED_COLUMNS)
-
-
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    """Rejected lines, one per ``obs_id``, with the first reason that applies.
-
-    Lines with equal ``obs_id`` are copies, so looking within a scenario finds them all.
-    """
-    rejected = classified.filter(F.col("reason").isNotNull()).dropDuplicates([*KEY, "obs_id"])
-    return rejected.select("obs_id", "reason", *KEY, F.col("raw_variable").alias("variable"), "year")
-
-
 def curate_observations(
     observations: DataFrame, scenarios: DataFrame, series_catalog: DataFrame
 ) -> DataFrame:
-    """Curated values of the feed, without writing them."""
-    return current_values(classify_lines(observations, scenarios, series_catalog))
+    """Curated values: one current value per ``(entity, scenario, variable, year)``."""
+    classified = classify_lines(observations, scenarios, series_catalog)
+    return latest_revision(classified.filter(F.col("reason").isNull())).select(*CURATED_COLUMNS)
 
 
 def quarantined_observations(
     observations: DataFrame, scenarios: DataFrame, series_catalog: DataFrame
 ) -> DataFrame:
-    """Rejected lines of the feed, without writing them."""
-    return rejected_lines(classify_lines(observations, scenarios, series_catalog))
-
-
-def write_curation(
-    observations: DataFrame, scenarios: DataFrame, series_catalog: DataFrame, folder: str
-) -> tuple[str, str]:
-    """Write the tables ``curated_values`` and ``quarantine`` to a new ``folder``; returns their paths.
+    """Rejected lines, one per ``obs_id``, with the first reason that applies.
 
-    Both come from one classification of the feed, kept on the executors until they are written.
+    Lines with equal ``obs_id`` are copies, so looking within a scenario finds them all.
     """
-    classified = classify_lines(observations, scenarios, series_catalog).persist()
-    curated, quarantine = f"{folder}/curated_values", f"{folder}/quarantine"
-    try:
-        current_values(classified).write.parquet(curated)
-        rejected_lines(classified).write.parquet(quarantine)
-    finally:
-        classified.unpersist()
-    return curated, quarantine
+    classified = classify_lines(observations, scenarios, series_catalog)
+    rejected = classified.filter(F.col("reason").isNotNull()).dropDuplicates([*KEY, "obs_id"])
+    return rejected.select("obs_id", "reason", *KEY, F.col("raw_variable").alias("variable"), "year")

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtflow.functions.series import KEY
@@ -40,16 +40,21 @@ def year_columns(sheet_rows: DataFrame) -> list[tuple[str, int]]:
     return out
 
 
-def ingest_input_sheets(sheet_rows: DataFrame, series_catalog: DataFrame) -> DataFrame:
-    """Long rows ``(entity, scenario, variable, year, value, file_name)`` from wide sheets."""
-    years = year_columns(sheet_rows)
+def parsed_number(cell: Column) -> Column:
+    """The decimal number that a text cell holds once trimmed, or null."""
+    trimmed = trim_code(cell)
+    return F.when(trimmed.rlike(NUMBER), trimmed).cast("double")
+
+
+def current_lines(sheet_rows: DataFrame, series_catalog: DataFrame) -> DataFrame:
+    """The line that counts for each scenario and series, with its file and raw year cells."""
     lines = sheet_rows.select(
         *KEY,
         "file_name",
         "delivered_at",
         "line_no",
         trim_code(F.col("variable")).alias("variable"),
-        *[F.col(c) for c, _ in years],
+        *[F.col(c) for c, _ in year_columns(sheet_rows)],
     ).repartition(*KEY)
     latest_file = F.max(F.struct("delivered_at", "file_name")).over(Window.partitionBy(*KEY))
     current = lines.withColumn("_latest", latest_file).filter(
@@ -58,18 +63,19 @@ def ingest_input_sheets(sheet_rows: DataFrame, series_catalog: DataFrame) -> Dat
     known = F.broadcast(series_catalog.select("variable").distinct())
     current = current.join(known, "variable", "left_semi")
     last_line = F.max("line_no").over(Window.partitionBy(*KEY, "variable"))
-    chosen = current.withColumn("_last", last_line).filter(F.col("line_no") == F.col("_last"))
+    return current.withColumn("_last", last_line).filter(F.col("line_no") == F.col("_last")).drop("_latest", "_last")
+
+
+def line_values(lines: DataFrame) -> DataFrame:
+    """Long rows ``(entity, scenario, variable, year, value, file_name)`` of wide lines."""
     cells = F.explode(
-        F.array(*[F.struct(F.lit(y).alias("year"), F.col(c).alias("cell")) for c, y in years])
+        F.array(*[F.struct(F.lit(y).alias("year"), F.col(c).alias("cell")) for c, y in year_columns(lines)])
     ).alias("c")
-    long = chosen.select(*KEY, "variable", "file_name", cells).select(
-        *KEY, "variable", "c.year", trim_code(F.col("c.cell")).alias("cell"), "file_name"
-    )
-    parsed = long.filter(F.col("cell").rlike(NUMBER)).select(
-        *KEY,
-        "variable",
-        "year",
-        F.col("cell").cast("double").alias("value"),
-        "file_name",
-    )
-    return parsed
+    return lines.select(*KEY, "variable", cells, "file_name").select(
+        *KEY, "variable", "c.year", parsed_number(F.col("c.cell")).alias("value"), "file_name"
+    ).filter(F.col("value").isNotNull())
+
+
+def ingest_input_sheets(sheet_rows: DataFrame, series_catalog: DataFrame) -> DataFrame:
+    """Long rows ``(entity, scenario, variable, year, value, file_name)`` from wide sheets."""
+    return line_values(current_lines(sheet_rows, series_catalog))

@@ -1,21 +1,16 @@
 """Streaming upserts of observation lines into a keyed table of current values.
 
-Lines are read as an append-only stream of Parquet files. Each micro-batch
-is judged by the curation rules (trimmed exact codes, registered scenarios,
-years inside the horizon, NaN as missing), reduced to one winner per cell,
-and merged into the target: the latest ``loaded_at`` wins, ties go to the
-larger ``obs_id``, so a late line older than the stored winner changes
-nothing. Rejected lines are appended to a quarantine table.
-
-Target layout: cells fall into buckets by ``pmod(xxhash64(entity, scenario,
-variable), buckets)``. Batch ``n`` writes each bucket it touches anew under
-``data/batch_id=n`` and then one small manifest, ``manifest/batch_id=n``, that
-names the batch holding each bucket's current rows. A manifest counts once
-Spark has marked it complete. A batch always starts from the last complete
-manifest before its own number and never changes older data, so a stop at any
-point and a replay give the same table. Buckets that no manifest needs any
-more are removed when the next batch begins. Quarantine output of batch ``n``
-goes to ``batch_id=n`` and is overwritten on replay.
+Lines are read as an append-only stream of Parquet files. Each micro-batch is
+judged by the curation rules (trimmed exact codes, registered scenarios, years
+inside the horizon, NaN as missing) and reduced to its own winner per cell,
+which is appended to the target; rejected lines are appended to a quarantine.
+
+The current value of a cell is the winner among all appended rows: the latest
+``loaded_at``, ties to the larger ``obs_id``. :func:`read_current` picks it when
+the table is read, so a late line older than another changes nothing, and a
+batch that is replayed after a stop only repeats rows that count once. A batch
+costs as much as its own lines, however large the table is. :func:`compact`
+writes the current values to a new folder, which can take the old one's place.
 """
 
 from __future__ import annotations
@@ -26,88 +21,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from debtflow.sources.curation import CURATED_COLUMNS, classify_lines, latest_revision
 
-DEFAULT_BUCKETS = 64
-CURATED_SCHEMA = (
+CURRENT_SCHEMA = (
     "entity string, scenario string, variable string, year int, value double, loaded_at timestamp, obs_id long"
 )
+REJECTED_SCHEMA = "obs_id long, reason string, entity string, scenario string, variable string, year int"
 
 
-def bucket_of(buckets: int):
-    return F.pmod(F.xxhash64("entity", "scenario", "variable"), F.lit(buckets)).cast("int")
-
-
-def _file_system(spark: SparkSession, path: str):
-    """Spark's file system for ``path``, and the path as that system names it."""
+def file_status(spark: SparkSession, path: str):
+    """What Spark's file system knows about ``path``."""
     named = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return named.getFileSystem(spark._jsc.hadoopConfiguration()), named
-
-
-def current_buckets(spark: SparkSession, target: str, before: int | None = None) -> dict[int, int]:
-    """Batch that holds each bucket, by the last complete manifest (of a batch earlier than ``before``)."""
-    fs, folder = _file_system(spark, f"{target}/manifest")
-    if not fs.exists(folder):
-        return {}
-    batches = [int(f.getPath().getName().partition("=")[2]) for f in fs.listStatus(folder)]
-    for batch_id in sorted((b for b in batches if before is None or b < before), reverse=True):
-        written = f"{target}/manifest/batch_id={batch_id}"
-        if fs.exists(_file_system(spark, f"{written}/_SUCCESS")[1]):
-            return {r["bucket"]: r["batch"] for r in spark.read.parquet(written).collect()}
-    return {}
+    return named.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(named)
 
 
 class ObservationUpserts:
-    """The ``foreachBatch`` sink: merge a batch into the target, append rejects."""
-
-    def __init__(
-        self,
-        scenarios: DataFrame,
-        series_catalog: DataFrame,
-        target: str,
-        quarantine: str,
-        buckets: int = DEFAULT_BUCKETS,
-    ):
-        self.scenarios = scenarios
-        self.series_catalog = series_catalog
-        self.target = target
-        self.quarantine = quarantine
-        self.buckets = buckets
-        self._replaced: list[str] = []
-        self._written: set[int] = set()
-
-    def _folder(self, batch_id: int, bucket: int) -> str:
-        return f"{self.target}/data/batch_id={batch_id}/bucket={bucket}"
+    """The ``foreachBatch`` sink: append a batch's winners to the target, and its rejected lines to the quarantine."""
+
+    def __init__(self, scenarios: DataFrame, series_catalog: DataFrame, target: str, quarantine: str):
+        self.scenarios, self.series_catalog = scenarios, series_catalog
+        self.target, self.quarantine = target, quarantine
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The batch before is committed by now, so what it replaced is not read again.
-        for path in self._replaced:
-            fs, named = _file_system(spark, path)
-            fs.delete(named, True)
-        self._replaced = []
-
-        lines = classify_lines(batch, self.scenarios, self.series_catalog).persist()
+        lines = classify_lines(batch, self.scenarios, self.series_catalog)
         rejected = lines.filter(F.col("reason").isNotNull()).select(
             "obs_id", "reason", "entity", "scenario", F.col("raw_variable").alias("variable"), "year"
         )
-        rejected.write.mode("overwrite").parquet(f"{self.quarantine}/batch_id={batch_id}")
-
-        kept = lines.filter(F.col("reason").isNull()).select(*CURATED_COLUMNS)
-        touched = [r[0] for r in kept.select(bucket_of(self.buckets)).distinct().collect()]
-        if touched:
-            held = current_buckets(spark, self.target, before=batch_id)
-            old = {b: self._folder(held[b], b) for b in touched if b in held}
-            rows = kept.unionByName(spark.read.parquet(*old.values()).select(*CURATED_COLUMNS)) if old else kept
-            merged = latest_revision(rows).withColumn("bucket", bucket_of(self.buckets))
-            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-                f"{self.target}/data/batch_id={batch_id}"
-            )
-            now = [(b, n) for b, n in (held | dict.fromkeys(touched, batch_id)).items()]
-            spark.createDataFrame(now, "bucket int, batch long").coalesce(1).write.mode("overwrite").parquet(
-                f"{self.target}/manifest/batch_id={batch_id}"
-            )
-            self._replaced = [path for b, path in old.items() if held[b] in self._written]
-            self._written.add(batch_id)
-        lines.unpersist()
+        rejected.write.mode("append").parquet(self.quarantine)
+        winners = latest_revision(lines.filter(F.col("reason").isNull()))
+        winners.select(*CURATED_COLUMNS).write.mode("append").parquet(self.target)
 
 
 def start_observation_upserts(
@@ -118,33 +58,36 @@ def start_observation_upserts(
     target: str,
     quarantine: str,
     checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int = 256,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream from ``source``, a Parquet file or a folder of part files."""
+    for folder, schema in ((target, CURRENT_SCHEMA), (quarantine, REJECTED_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
     reader = spark.readStream.schema(spark.read.parquet(source).schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, named = _file_system(spark, source)
-    if fs.getFileStatus(named).isFile():
+    status = file_status(spark, source)
+    if status.isFile():
         # Streams read folders, so a single file is picked by name from its own.
+        named = status.getPath()
         stream = reader.option("pathGlobFilter", named.getName()).parquet(named.getParent().toString())
     else:
         stream = reader.parquet(source)
-    sink = ObservationUpserts(scenarios, series_catalog, target, quarantine, buckets)
+    sink = ObservationUpserts(scenarios, series_catalog, target, quarantine)
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/stream")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The target table: one current value per ``(entity, scenario, variable, year)``."""
-    held = current_buckets(spark, target)
-    if not held:
-        return spark.createDataFrame([], CURATED_SCHEMA)
-    paths = [f"{target}/data/batch_id={batch}/bucket={bucket}" for bucket, batch in held.items()]
-    return spark.read.parquet(*paths).select(*CURATED_COLUMNS)
+    """One current value per ``(entity, scenario, variable, year)``."""
+    return latest_revision(spark.read.parquet(target)).select(*CURATED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     """Rejected lines appended so far, one row per ``obs_id``."""
-    return spark.read.parquet(quarantine).drop("batch_id").dropDuplicates(["obs_id"])
+    return spark.read.parquet(quarantine).dropDuplicates(["obs_id"])
+
+
+def compact(spark: SparkSession, target: str, into: str) -> None:
+    """Write the current values of ``target`` to the new folder ``into``, from which a stopped stream can go on."""
+    read_current(spark, target).write.parquet(into)

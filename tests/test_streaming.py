@@ -12,6 +12,7 @@ import pytest
 from debtflow.plans import queries
 from debtflow.sources.curation import curate_observations, quarantined_observations
 from debtflow.sources.tables import read_table
+from debtflow.streaming import upserts
 from debtflow.streaming.upserts import read_current, read_quarantine, start_observation_upserts
 
 
@@ -44,7 +45,7 @@ def test_stream_resumes_and_matches_batch_curation(spark, feed):
     def run_stream():
         q = start_observation_upserts(
             spark, source, scenarios, catalog,
-            target=target, quarantine=quarantine, checkpoint=checkpoint, buckets=8,
+            target=target, quarantine=quarantine, checkpoint=checkpoint,
             max_files_per_trigger=1,
         )
         q.awaitTermination()
@@ -81,40 +82,50 @@ def test_stream_resumes_and_matches_batch_curation(spark, feed):
     )
 
 
-def test_stop_while_a_bucket_is_replaced_loses_no_rows(spark, sf0001, monkeypatch, tmp_path):
-    """The batch that is replayed after a stop in the middle of its write starts from untouched data."""
+def test_stop_between_both_tables_loses_no_rows(spark, sf0001, monkeypatch, tmp_path):
+    """A stop after the quarantine was written, then a restart that goes on in a compacted table."""
     source = tmp_path / "observations.parquet"
     source.mkdir()
     table = pq.read_table(f"{sf0001}/observations.parquet")
     scenarios, catalog = (read_table(spark, sf0001, name) for name in ("scenarios", "series_catalog"))
-    target = f"{tmp_path}/target"
 
-    def run_stream():
+    def run_stream(target: str):
         start_observation_upserts(
-            spark, str(source), scenarios, catalog, target, f"{tmp_path}/rejected", f"{tmp_path}/progress", buckets=4
+            spark, str(source), scenarios, catalog, target, f"{tmp_path}/rejected", f"{tmp_path}/progress"
         ).awaitTermination()
 
     half = table.num_rows // 2
     pq.write_table(table.slice(0, half), source / "part-0.parquet")
-    run_stream()
+    run_stream(f"{tmp_path}/target")
     pq.write_table(table.slice(half), source / "part-1.parquet")
-    frame = type(spark.range(0))
-    plain = frame.coalesce
 
-    def stopped(self, n):
-        raise RuntimeError("stopped before the manifest was written")
+    def stopped(_):
+        raise RuntimeError("stopped before the values were written")
 
-    monkeypatch.setattr(frame, "coalesce", stopped)
+    monkeypatch.setattr(upserts, "latest_revision", stopped)
     with pytest.raises(Exception, match="stopped before"):
-        run_stream()
-    monkeypatch.setattr(frame, "coalesce", plain)
-    run_stream()
+        run_stream(f"{tmp_path}/target")
+    monkeypatch.undo()
+    upserts.compact(spark, f"{tmp_path}/target", f"{tmp_path}/compacted")
+    run_stream(f"{tmp_path}/compacted")
     key = ["entity", "scenario", "variable", "year", "value", "loaded_at", "obs_id"]
     expected = curate_observations(read_table(spark, sf0001, "observations"), scenarios, catalog)
-    assert rows_of(read_current(spark, target), key) == rows_of(expected, key)
-
-
-def test_job_resumes_in_its_own_folder(spark, sf0001, tmp_path):
-    first = queries.stream_observation_upserts(spark, sf0001, str(tmp_path)).count()
+    assert rows_of(read_current(spark, f"{tmp_path}/compacted"), key) == rows_of(expected, key)
+    rejected = quarantined_observations(read_table(spark, sf0001, "observations"), scenarios, catalog)
+    assert read_quarantine(spark, f"{tmp_path}/rejected").count() == rejected.count()
+
+
+def test_job_goes_on_in_a_new_session(spark, sf0001, tmp_path):
+    """A new session has a new checkpoint folder below the shared one; the job still finds its progress."""
+    context = spark.sparkContext
+    before = context.getCheckpointDir().rpartition("/")[0]
+    context.setCheckpointDir(str(tmp_path))
+    try:
+        first = queries.stream_observation_upserts(spark, sf0001).count()
+        written = sorted(tmp_path.rglob("*.parquet"))
+        context.setCheckpointDir(str(tmp_path))
+        assert queries.stream_observation_upserts(spark, sf0001).count() == first
+        assert sorted(tmp_path.rglob("*.parquet")) == written
+    finally:
+        context.setCheckpointDir(before)
     assert first == queries.curate_observations(spark, sf0001).count()
-    assert queries.stream_observation_upserts(spark, sf0001, str(tmp_path)).count() == first
