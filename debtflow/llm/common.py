@@ -16,8 +16,7 @@ WINDOW = 5
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the written copy."""
-    if ensure_checkpoint_dir(df.sparkSession) is None:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
 
