@@ -53,25 +53,26 @@ def labelled_sample(
 
     Takes those with the lowest hash of ``doc_id``, so reruns agree; rows
     without an id, text or label are left out. Of near copies, recognised by
-    their highest three-word hash, mostly one stays, so that a copied document
-    does not pass for many. Returns ``text, label, weight``, where ``weight`` is
+    their highest three-word hash, mostly the one with the lowest hash stays, so
+    that a copied document does not pass for many. Returns ``text, label, weight``, where ``weight`` is
     how many labelled documents one sampled row stands for.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna().dropDuplicates(["doc_id"])
     sizes = known.groupBy("label").agg(F.count("*").alias("n"))
-    # Hashes below twice the wanted share hold the lowest ones, so only few ids are ranked.
+    # One row per label value, so the sizes can be broadcast. Hashes below twice the wanted share hold the lowest ones, so only few ids are ranked.
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / float(1 << 32)
-    few = known.withColumn("place", place).join(sizes, "label").where(F.col("place") * F.col("n") <= 2 * per_label + 50)
+    few = known.withColumn("place", place).join(F.broadcast(sizes), "label").where(F.col("place") * F.col("n") <= 2 * per_label + 50)
     order = Window.partitionBy("label").orderBy("place", "doc_id")
     picked = few.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label).select(
-        "doc_id", "label", F.greatest(F.col("n") / per_label, F.lit(1.0)).alias("weight")
+        "doc_id", "label", "place", F.greatest(F.col("n") / per_label, F.lit(1.0)).alias("weight")
     )
     texts = documents.select("doc_id", "text").where("text is not null")
     words = F.split("text", f"{SPACE}+")
     sampled = texts.join(F.broadcast(picked), "doc_id").withColumn("words", words)
     threes = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
-    different = sampled.withColumn("sketch", F.array_max(threes)).dropDuplicates(["label", "sketch"])
-    return cut_lineage(different.select("text", "label", "weight").repartition(tasks))
+    lowest = F.min_by(F.struct("text", "weight"), F.struct("place", "doc_id", "text")).alias("kept")
+    different = sampled.groupBy("label", F.array_max(threes).alias("sketch")).agg(lowest)
+    return cut_lineage(different.select("kept.text", "label", "kept.weight").repartition(tasks))
 
 
 def running_position(

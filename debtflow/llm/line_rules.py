@@ -3,8 +3,9 @@
 Lines are compared by the hash of their normalised form (trimmed, lower case).
 A line that many different documents of one host carry is boilerplate and is
 removed; a document that loses most of its characters that way is depleted
-and rejected. Whole copies of a document count once, so a document that was
-copied often is not taken for boilerplate.
+and rejected. How many are many grows with the host, so that ordinary short lines
+do not become boilerplate on a large one. Whole copies of a document count once,
+so a document that was copied often is not taken for boilerplate.
 
 Only DataFrame functions are used. A null text has no words and no lines, a
 null host is a host of its own, and repeated rows each get their own result.
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from debtflow.llm.common import SPACE, WINDOW, array_from, cut_lineage, with_windows
 
-#: A line is boilerplate when more different documents of a host than this carry it.
+#: A line is boilerplate when more different documents of a host than this, and more than this share of them, carry it.
 MOST_DOCUMENTS_PER_LINE = 50
+MOST_SHARE_OF_HOST = 0.01
 #: A document is depleted when less than this share of the characters of its lines is left.
 LEAST_SHARE_LEFT = 0.3
 LEAST_WORDS = 10
@@ -50,29 +52,38 @@ def _with_repeated_words(df: DataFrame) -> DataFrame:
     )
 
 
+def has_word(line: Column) -> Column:
+    return line.rlike(r"[^\x20\x09-\x0D]")
+
+
+def line_hash(line: Column) -> Column:
+    """Hash of a line's normalised form."""
+    return F.xxhash64(F.lower(F.trim(line)))
+
+
 def text_statistics(documents: DataFrame) -> DataFrame:
-    """One row per document: word, symbol and repetition counts, and its distinct lines.
+    """One row per document: word, symbol and repetition counts, and its lines.
 
-    ``lines`` holds the hash of each distinct normalised line together with
-    the host, and the characters the document spends on it.
+    ``lines`` holds the hash of each normalised line with a word, and its characters.
     """
     text = F.coalesce("text", F.lit(""))
-    with_word = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    with_word = F.filter(F.split(text, "\n"), has_word)
     split = documents.select(
         "doc_id",
         F.xxhash64("text").alias("copy"),
-        "source",
+        F.xxhash64("source").alias("host"),
         F.array_remove(F.split(text, f"{SPACE}+"), "").alias("words"),
         with_word.alias("text_lines"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
     )
 
     def line(x: Column) -> Column:
-        return F.struct(F.xxhash64("source", F.lower(F.trim(x))).alias("line"), F.length(x).alias("chars"))
+        return F.struct(line_hash(x).alias("line"), F.length(x).alias("chars"))
 
     counted = split.select(
         "doc_id",
         "copy",
+        "host",
         "words",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -83,17 +94,43 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     return _with_repeated_words(with_windows(counted))
 
 
+def boilerplate(
+    lines: DataFrame, most_documents: int = MOST_DOCUMENTS_PER_LINE, most_share: float = MOST_SHARE_OF_HOST
+) -> DataFrame:
+    """``host, line`` of the lines that too many documents carry, from ``host, copy, line`` of all documents."""
+    carriers = lines.select("host", "line", "copy").distinct().groupBy("host", "line").count()
+    sizes = lines.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("documents"))
+    often = carriers.where(F.col("count") > most_documents).join(sizes, "host")
+    return often.where(F.col("count") > most_share * F.col("documents")).select("host", "line")
+
+
+def without_boilerplate(
+    documents: DataFrame, most_documents: int = MOST_DOCUMENTS_PER_LINE, most_share: float = MOST_SHARE_OF_HOST
+) -> DataFrame:
+    """The documents with their columns, their texts without boilerplate lines; other texts stay as they are."""
+    split = F.split("text", "\n")
+    keyed = documents.withColumns({"_host": F.xxhash64("source"), "_copy": F.xxhash64("text")})
+    found = F.explode(F.array_distinct(F.transform(F.filter(split, has_word), line_hash))).alias("line")
+    lines = cut_lineage(keyed.select(F.col("_host").alias("host"), F.col("_copy").alias("copy"), found).distinct())
+    removed = lines.join(boilerplate(lines, most_documents, most_share), ["host", "line"]).groupBy("host", "copy").agg(
+        F.collect_list("line").alias("_removed")
+    )
+    removed = removed.withColumnsRenamed({"host": "_host", "copy": "_copy"})
+    left = F.array_join(F.filter(split, lambda x: ~has_word(x) | ~F.array_contains("_removed", line_hash(x))), "\n")
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(left)
+    return keyed.join(removed, ["_host", "_copy"], "left").withColumn("text", text).select(*documents.columns)
+
+
 def judge(
     statistics: DataFrame,
     most_documents: int = MOST_DOCUMENTS_PER_LINE,
     least_share: float = LEAST_SHARE_LEFT,
+    most_share: float = MOST_SHARE_OF_HOST,
 ) -> DataFrame:
     """Add ``share_left`` (characters outside boilerplate lines) and ``kept`` to :func:`text_statistics`."""
     rows = cut_lineage(statistics.withColumn("row", F.monotonically_increasing_id()))
-    lines = rows.select("row", "copy", F.explode("lines").alias("x")).select("row", "copy", "x.line", "x.chars")
-    carriers = lines.select("line", "copy").distinct().groupBy("line").count()
-    boilerplate = carriers.where(F.col("count") > most_documents).select("line")
-    lost = lines.join(boilerplate, "line").groupBy("row").agg(F.sum("chars").alias("lost"))
+    lines = rows.select("row", "host", "copy", F.explode("lines").alias("x")).select("row", "host", "copy", "x.line", "x.chars")
+    lost = lines.join(boilerplate(lines, most_documents, most_share), ["host", "line"]).groupBy("row").agg(F.sum("chars").alias("lost"))
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
     left = 1 - F.coalesce(F.col("lost"), F.lit(0)) / F.greatest(total, F.lit(1))
     failed = (F.col("n_words") < LEAST_WORDS) | (
@@ -104,7 +141,7 @@ def judge(
         .withColumn("base_failed", failed)
         .withColumn("share_left", left)
         .withColumn("kept", ~failed & (left >= least_share))
-        .drop("row", "copy", "lines", "lost")
+        .drop("row", "host", "copy", "lines", "lost")
     )
 
 

@@ -1,7 +1,7 @@
 """Quality classifier: random-indexing word vectors pooled per document, then a small neural network.
 
 Every word bucket has a fixed sparse random index vector. A word's context
-vector is the sum of its neighbours' index vectors over a sample, so words
+vector is the sum of its neighbours' index vectors over all documents, so words
 used alike get alike vectors. A document is the mean of its words' context
 vectors, their length and how alike neighbouring words are. A two-layer
 network turns that into a probability, calibrated by one temperature.
@@ -21,6 +21,8 @@ from debtflow.llm.tokens import SPACES, Splitter, byte_classes, raw_text, slices
 
 BUCKETS = 1 << 14
 DIMENSIONS = 64
+#: Entries of +1 or -1 in an index vector; two may fall on one place.
+NONZERO = 8
 SAMPLE_PER_LABEL = 3000
 DIGITS = b"0123456789"
 PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
@@ -56,8 +58,8 @@ def index_vectors(seed: int = 7) -> np.ndarray:
     """Random index vector of each bucket: eight entries of +1 or -1, the rest 0."""
     rng = np.random.default_rng(seed)
     vectors = np.zeros((BUCKETS, DIMENSIONS), np.float32)
-    places = rng.integers(0, DIMENSIONS, (BUCKETS, 8))
-    np.put_along_axis(vectors, places, rng.choice([-1.0, 1.0], (BUCKETS, 8)).astype(np.float32), axis=1)
+    places = rng.integers(0, DIMENSIONS, (BUCKETS, NONZERO))
+    np.put_along_axis(vectors, places, rng.choice([-1.0, 1.0], (BUCKETS, NONZERO)).astype(np.float32), axis=1)
     return vectors
 
 
@@ -66,32 +68,38 @@ def _buckets(texts: pa.Array, splitter: Splitter) -> tuple[np.ndarray, np.ndarra
     return (runs.hash % np.uint64(BUCKETS)).astype(np.int64), runs.first
 
 
-def context_vectors(sample: DataFrame, window: int = 2) -> np.ndarray:
-    """Unit context vectors of all buckets from the sampled ``text``; zero for unseen buckets."""
+def context_vectors(documents: DataFrame, window: int = 2) -> np.ndarray:
+    """Unit context vectors of all buckets from every ``text``; zero for unseen buckets.
+
+    Each task sums up its own texts, and Spark adds the sums of all tasks, one row for each bucket.
+    """
     splitter = terms()
+    columns = [f"d{i}" for i in range(DIMENSIONS)]
 
     def partial(batches):
-        index, sums, seen = index_vectors(), np.zeros((BUCKETS, DIMENSIONS), np.float32), False
+        index = index_vectors()
+        places = np.argsort(index == 0, axis=1, kind="stable")[:, :NONZERO]
+        signs = np.take_along_axis(index, places, axis=1)
+        sums = np.zeros(BUCKETS * DIMENSIONS)
         for batch in batches:
-            for texts in slices(batch.column(0)):
+            for texts in slices(batch.column(0), 4 << 20):
                 ids, first = _buckets(texts, splitter)
                 text_of = np.repeat(np.arange(len(texts)), np.diff(first))
-                around = np.zeros((len(ids), DIMENSIONS), np.float32)
                 for k in range(1, window + 1):
-                    same = (text_of[k:] == text_of[:-k])[:, None]
-                    around[k:] += index[ids[:-k]] * same
-                    around[:-k] += index[ids[k:]] * same
-                if len(ids):
-                    order = np.argsort(ids, kind="stable")
-                    starts = np.flatnonzero(np.diff(ids[order], prepend=-1))
-                    sums[ids[order][starts]] += np.add.reduceat(around[order], starts)
-                    seen = True
-        if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
-
+                    same = text_of[k:] == text_of[:-k]
+                    before, after = ids[:-k][same], ids[k:][same]
+                    for word, neighbour in ((before, after), (after, before)):
+                        for i in range(NONZERO):
+                            at = word * DIMENSIONS + places[neighbour, i]
+                            sums += np.bincount(at, signs[neighbour, i], BUCKETS * DIMENSIONS)
+        sums = sums.reshape(BUCKETS, DIMENSIONS).astype(np.int64)
+        seen = np.flatnonzero(sums.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, sums[seen].T)], ["bucket", *columns])
+
+    parts = documents.select("text").mapInArrow(partial, ", ".join(f"{c} long" for c in ("bucket", *columns)))
     total = np.zeros((BUCKETS, DIMENSIONS))
-    for row in sample.select("text").mapInArrow(partial, "sums binary").toLocalIterator():
-        total += np.frombuffer(row.sums, np.float32).reshape(BUCKETS, DIMENSIONS)
+    for row in parts.groupBy("bucket").agg(*[F.sum(c).alias(c) for c in columns]).collect():
+        total[row.bucket] = row[1:]
     used = np.abs(total).sum(axis=1) > 0
     total[used] /= np.linalg.norm(total[used], axis=1, keepdims=True)
     if used.any():
@@ -165,12 +173,12 @@ def fit_network(
 
 
 def train(documents: DataFrame, labels: DataFrame, label: str = "quality") -> QualityModel:
-    """Fit vectors and network on at most ``SAMPLE_PER_LABEL`` labelled documents of each label.
+    """Sum up vectors over all documents, and fit the network on at most ``SAMPLE_PER_LABEL`` labelled ones of each label.
 
     Without any labelled text the model gives every document the same score.
     """
     sample = labelled_sample(documents, labels, label, SAMPLE_PER_LABEL)
-    vectors, splitter = context_vectors(sample), terms()
+    vectors, splitter = context_vectors(documents), terms()
 
     def features(batches):
         for batch in batches:

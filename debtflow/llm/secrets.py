@@ -105,9 +105,16 @@ class Scanner:
         if "AKIA" in text:
             found += [("access", *m.span()) for m in self.access.finditer(text) if len(m[0]) >= 20]
         found += [("hex", *m.span()) for m in self.hex.finditer(text)]
-        known = list(found)
+        # Spans of one kind are in order and apart, so each list is walked once along with the candidates.
+        known = [[(start, end) for kind, start, end in found if kind == k] for k in KINDS[:3]]
+        passed = [0] * len(known)
         for m in self.candidate.finditer(text):
-            if all(m.end() <= start or end <= m.start() for _, start, end in known):
+            free = True
+            for k, spans in enumerate(known):
+                while passed[k] < len(spans) and spans[passed[k]][1] <= m.start():
+                    passed[k] += 1
+                free &= passed[k] == len(spans) or spans[passed[k]][0] >= m.end()
+            if free:
                 codes = np.array([self.place[c] for c in m[0]])
                 if self.ratios[codes[:-1], codes[1:]].sum() > LEAST_LOG_RATIO:
                     found.append(("random", *m.span()))
