@@ -151,11 +151,13 @@ def ratio_fan_chart(spark: SparkSession, path: str) -> DataFrame:
 
 
 # stress tests --------------------------------------------------------------------
-def stressed_ratios(spark: SparkSession, path: str, shocks: Mapping[str, Mapping[str, str]]) -> DataFrame:
+def stressed_ratios(
+    spark: SparkSession, path: str, shocks: Mapping[str, Mapping[str, str]], delay: int = 1
+) -> DataFrame:
     """Headline ratios of every scenario under each shock (series name to SQL expression), by projection year.
 
     All shocks run in one model: a scenario under a shock is one more scenario,
-    whose key is the pair of both names.
+    whose key is the pair of both names. Shocks begin ``delay`` years after the first projection year.
     """
     m = DebtModel(spark, path)
 
@@ -170,7 +172,7 @@ def stressed_ratios(spark: SparkSession, path: str, shocks: Mapping[str, Mapping
             value = F.col(series)
             for name, change in shocks.items():
                 if series in change:
-                    hit = (F.col("scenario.shock") == name) & (F.col(YEAR) > F.col("projection_year"))
+                    hit = (F.col("scenario.shock") == name) & (F.col(YEAR) >= F.col("projection_year") + delay)
                     value = F.when(hit, F.expr(change[series])).otherwise(value)
             changed[series] = value
         present = {s: v for s, v in changed.items() if s in panel.columns}

@@ -100,3 +100,14 @@ def quarantined_observations(
     classified = classify_lines(observations, scenarios, series_catalog)
     rejected = classified.filter(F.col("reason").isNotNull()).dropDuplicates([*KEY, "obs_id"])
     return rejected.select("obs_id", "reason", *KEY, F.col("raw_variable").alias("variable"), "year")
+
+
+def first_and_current_values(
+    observations: DataFrame, scenarios: DataFrame, series_catalog: DataFrame
+) -> DataFrame:
+    """Per cell, ``first`` and ``current``: the value first delivered (ties to the smaller ``obs_id``) and the curated one."""
+    classified = classify_lines(observations, scenarios, series_catalog)
+    order, line = F.struct("loaded_at", "obs_id"), F.struct("value")
+    versions = F.min_by(line, order).alias("first"), F.max_by(line, order).alias("current")
+    kept = classified.filter(F.col("reason").isNull()).groupBy(*CELL).agg(*versions)
+    return kept.select(*CELL, F.col("first.value").alias("first"), F.col("current.value").alias("current"))
