@@ -19,10 +19,9 @@ form reused the name ``ble_43``); ``ble_35`` is PV of PPG debt to GDP;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from debtflow.functions.formulas import c, div, lag, runoff, z
-from debtflow.operators.indicators import apply_stages
 
+#: PPG ``ble_13``, private ``ble_14`` and total ``ble_12`` external debt, % of GDP; change ``ble_15``.
 EXTERNAL_DEBT_RATIOS = [
     lambda: {"ble_13": div(100.0 * c("mdd_81"), c("mdd_56") * c("mdd_60")), "ble_14": c("mdd_70")},
     lambda: {"ble_12": c("ble_13") + c("ble_14")},
@@ -30,11 +29,8 @@ EXTERNAL_DEBT_RATIOS = [
 ]
 
 
-def external_debt_ratios(panel: DataFrame) -> DataFrame:
-    """PPG ``ble_13``, private ``ble_14`` and total ``ble_12`` external debt, % of GDP; change ``ble_15``."""
-    return apply_stages(panel, EXTERNAL_DEBT_RATIOS)
-
-
+#: Non-interest current account deficit ``ble_17`` and its parts, FDI ``ble_24`` and
+#: exceptional financing ``ble_31``, % of GDP.
 CURRENT_ACCOUNT_FLOWS = [
     lambda: {
         "ble_17": div(-100.0 * (c("mdd_18") + c("mdd_28")), "mdd_56"),
@@ -50,12 +46,8 @@ CURRENT_ACCOUNT_FLOWS = [
 ]
 
 
-def current_account_flows(panel: DataFrame) -> DataFrame:
-    """Non-interest current account deficit ``ble_17`` and its parts, FDI ``ble_24`` and
-    exceptional financing ``ble_31``, % of GDP."""
-    return apply_stages(panel, CURRENT_ACCOUNT_FLOWS)
-
-
+#: Nominal ``ble_49``, real ``ble_52`` and deflator ``ble_53`` growth, effective interest rate
+#: ``ble_54``, export and import growth, and aid memo items.
 BASELINE_ASSUMPTIONS = [
     lambda: {
         "ble_46": div(100.0 * c("ble_19"), "mdd_56"),
@@ -80,12 +72,8 @@ BASELINE_ASSUMPTIONS = [
 ]
 
 
-def baseline_assumptions(panel: DataFrame) -> DataFrame:
-    """Nominal ``ble_49``, real ``ble_52`` and deflator ``ble_53`` growth, effective interest rate
-    ``ble_54``, export and import growth, and aid memo items."""
-    return apply_stages(panel, BASELINE_ASSUMPTIONS)
-
-
+#: Change in the external debt ratio: interest ``ble_27``, growth ``ble_28``, price and
+#: exchange rate ``ble_29``, identified flows ``ble_16``, residual ``ble_30``.
 DEBT_DYNAMICS = [
     lambda: {
         "ble_43": c("mdd_85") / 100.0,
@@ -110,12 +98,8 @@ DEBT_DYNAMICS = [
 ]
 
 
-def debt_dynamics(panel: DataFrame) -> DataFrame:
-    """Change in the external debt ratio: interest ``ble_27``, growth ``ble_28``, price and
-    exchange rate ``ble_29``, identified flows ``ble_16``, residual ``ble_30``."""
-    return apply_stages(panel, DEBT_DYNAMICS)
-
-
+#: PV of PPG external debt to GDP ``ble_33``, exports ``ble_36`` and revenue ``ble_37``;
+#: debt service to exports (total ``ble_38``, PPG ``ble_39``) and PPG service to revenue ``ble_40``.
 DEBT_BURDEN_RATIOS = [
     lambda: {
         "ble_33": div(100.0 * c("edd_371"), "mdd_56"),
@@ -133,12 +117,8 @@ DEBT_BURDEN_RATIOS = [
 ]
 
 
-def debt_burden_ratios(panel: DataFrame) -> DataFrame:
-    """PV of PPG external debt to GDP ``ble_33``, exports ``ble_36`` and revenue ``ble_37``;
-    debt service to exports (total ``ble_38``, PPG ``ble_39``) and PPG service to revenue ``ble_40``."""
-    return apply_stages(panel, DEBT_BURDEN_RATIOS)
-
-
+#: Grants plus new MLT borrowing ``ble_65`` and its grant-equivalent share of GDP ``ble_64``
+#: (``edd_387``, the PV at issue of the year's new MLT borrowing, must be on the panel).
 GRANT_EQUIVALENT = [
     lambda: {
         "ble_65": c("mdd_104") + c("edd_118"),
@@ -147,12 +127,7 @@ GRANT_EQUIVALENT = [
 ]
 
 
-def grant_equivalent_financing(panel: DataFrame) -> DataFrame:
-    """Grants plus new MLT borrowing ``ble_65`` and its grant-equivalent share of GDP ``ble_64``
-    (``edd_387``, the PV at issue of the year's new MLT borrowing, must be on the panel)."""
-    return apply_stages(panel, GRANT_EQUIVALENT)
-
-
+#: Domestic debt in USD: stocks at end-period rates, flows at period-average rates.
 DOMESTIC_DEBT_USD = [
     lambda: {
         "DOM_USD_OUTSTANDING": div("i3_186", "ENDE"),
@@ -166,11 +141,8 @@ DOMESTIC_DEBT_USD = [
 ]
 
 
-def domestic_debt_usd(panel: DataFrame) -> DataFrame:
-    """Domestic debt in USD: stocks at end-period rates, flows at period-average rates."""
-    return apply_stages(panel, DOMESTIC_DEBT_USD)
-
-
+#: Foreign-currency total, old local debt total, external run-off without local issues and
+#: the MLT total at year end.
 DEBT_COMPOSITION = [
     lambda: {
         "FC_DEBT_TOTAL": c("PPG_X_MLT") + c("PPG_X_ST") + c("D_dom_fc") + c("D_dom_nr_fc"),
@@ -179,9 +151,3 @@ DEBT_COMPOSITION = [
         "MLT_DEBT_TOTAL_YE": c("mdd_9") + c("mdd_12"),
     }
 ]
-
-
-def debt_composition(panel: DataFrame) -> DataFrame:
-    """Foreign-currency total, old local debt total, external run-off without local issues and
-    the MLT total at year end."""
-    return apply_stages(panel, DEBT_COMPOSITION)

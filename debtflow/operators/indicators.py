@@ -60,7 +60,12 @@ def columns_of(stages: list[Callable[[], Stage]]) -> list[str]:
     return out
 
 
-# I1 --------------------------------------------------------------------------
+#: Real growth, USD deflator and its change, and currency depreciation.
+#:
+#: ``mdd_56``/``mdd_57`` zero-filled GDP in USD and real GDP, ``mdd_59``/``mdd_60``
+#: zero-filled end-period and average exchange rates, ``mdd_110`` the USD
+#: deflator index and ``mdd_111`` its ratio to last year (not a percent),
+#: ``mdd_113`` USD per LCU and ``mdd_114`` nominal depreciation in percent.
 GROWTH_AND_PRICES = [
     lambda: {
         "mdd_56": z("NGDPD"),
@@ -87,23 +92,12 @@ GROWTH_AND_PRICES_COLUMNS = [
 ]
 
 
-def growth_and_prices(panel: DataFrame) -> DataFrame:
-    """Real growth, USD deflator and its change, and currency depreciation.
-
-    ``mdd_56``/``mdd_57`` zero-filled GDP in USD and real GDP, ``mdd_59``/``mdd_60``
-    zero-filled end-period and average exchange rates, ``mdd_110`` the USD
-    deflator index and ``mdd_111`` its ratio to last year (not a percent),
-    ``mdd_113`` USD per LCU and ``mdd_114`` nominal depreciation in percent.
-    """
-    return apply_stages(panel, GROWTH_AND_PRICES)
-
-
-# I2 --------------------------------------------------------------------------
 def other_flows() -> Column:
     """Other debt-creating flows: privatization and relief reduce debt, contingent liabilities add."""
     return -z("GCFP") + z("G_CL") - z("GCDRNM") + z("G_DCF")
 
 
+#: Budget and trade deficits, primary balance, transfers, grants, FDI (inflows negative), other flows.
 FISCAL_AND_TRADE = [
     lambda: {
         "Budget_Deficit": c("GE") - c("GRG"),
@@ -117,12 +111,7 @@ FISCAL_AND_TRADE = [
 ]
 
 
-def fiscal_and_trade_balances(panel: DataFrame) -> DataFrame:
-    """Budget and trade deficits, primary balance, transfers, grants, FDI (inflows negative), other flows."""
-    return apply_stages(panel, FISCAL_AND_TRADE)
-
-
-# I3 --------------------------------------------------------------------------
+#: Fuel and non-fuel trade as fractions (not percents) of exports and imports.
 COMMODITY_SHARES = [
     lambda: {
         "comf_Share_ex_ex": div("Com_fuel_ex", "BX"),
@@ -135,12 +124,8 @@ COMMODITY_SHARES = [
 ]
 
 
-def commodity_shares(panel: DataFrame) -> DataFrame:
-    """Fuel and non-fuel trade as fractions (not percents) of exports and imports."""
-    return apply_stages(panel, COMMODITY_SHARES)
-
-
-# I4 (needs I1) ---------------------------------------------------------------
+#: Revenue excluding grants in USD (``mdd_95``) and % of GDP (``mdd_98``), grants in USD
+#: (``mdd_104``), and the aid-flow memo item ``mdd_103`` (adds USD to LCU, as the model does).
 REVENUE_AND_GRANTS = [
     lambda: {"mdd_45": z("GRG"), "mdd_46": z("GRGG")},
     lambda: {
@@ -152,13 +137,9 @@ REVENUE_AND_GRANTS = [
 ]
 
 
-def revenue_and_grants(panel: DataFrame) -> DataFrame:
-    """Revenue excluding grants in USD (``mdd_95``) and % of GDP (``mdd_98``), grants in USD
-    (``mdd_104``), and the aid-flow memo item ``mdd_103`` (adds USD to LCU, as the model does)."""
-    return apply_stages(panel, REVENUE_AND_GRANTS)
-
-
-# I5 --------------------------------------------------------------------------
+#: Locally issued debt counted as domestic on the scenario's basis, LCU: stock ``i3_186``
+#: (ST ``i3_188``, MLT ``i3_187``), interest ``i3_189``, principal ``i3_190`` (ST ``i3_192``,
+#: MLT ``i3_191``). Currency-basis stocks omit non-resident FX debt, as the model does.
 DOMESTIC_DEBT = [
     lambda: {
         "i3_186": by_basis(z("D_dom_lc"), z("D_dom_lc") + z("D_dom_fc") * c("ENDE")),
@@ -173,14 +154,8 @@ DOMESTIC_DEBT = [
 ]
 
 
-def domestic_debt(panel: DataFrame) -> DataFrame:
-    """Locally issued debt counted as domestic on the scenario's basis, LCU: stock ``i3_186``
-    (ST ``i3_188``, MLT ``i3_187``), interest ``i3_189``, principal ``i3_190`` (ST ``i3_192``,
-    MLT ``i3_191``). Currency-basis stocks omit non-resident FX debt, as the model does."""
-    return apply_stages(panel, DOMESTIC_DEBT)
-
-
-# I6 --------------------------------------------------------------------------
+#: Locally issued debt counted as external, USD: stock ``i3_204`` (ST ``i3_206``, MLT
+#: ``i3_205``), interest ``i3_207``, principal ``i3_208``.
 LOCALLY_ISSUED_EXTERNAL = [
     lambda: {
         "i3_204": by_basis(div(z("D_dom_nr_lc"), "ENDE") + z("D_dom_nr_fc"), z("D_dom_fc")),
@@ -192,13 +167,8 @@ LOCALLY_ISSUED_EXTERNAL = [
 ]
 
 
-def locally_issued_external_debt(panel: DataFrame) -> DataFrame:
-    """Locally issued debt counted as external, USD: stock ``i3_204`` (ST ``i3_206``, MLT
-    ``i3_205``), interest ``i3_207``, principal ``i3_208``."""
-    return apply_stages(panel, LOCALLY_ISSUED_EXTERNAL)
-
-
-# I7 --------------------------------------------------------------------------
+#: Run-off of old local debt: residents' LCU ``i5_162`` and FX ``i5_164`` (USD) / ``i5_163``
+#: (LCU); non-residents' LCU ``i5_166`` and FX ``i5_168`` / ``i5_167``.
 OLD_LOCAL_RUNOFF = [
     lambda: {
         "i5_162": runoff("D_dom_lc", "DS_p_dom_lc"),
@@ -210,13 +180,6 @@ OLD_LOCAL_RUNOFF = [
 ]
 
 
-def old_local_debt_runoff(panel: DataFrame) -> DataFrame:
-    """Run-off of old local debt: residents' LCU ``i5_162`` and FX ``i5_164`` (USD) / ``i5_163``
-    (LCU); non-residents' LCU ``i5_166`` and FX ``i5_168`` / ``i5_167``."""
-    return apply_stages(panel, OLD_LOCAL_RUNOFF)
-
-
-# I8 --------------------------------------------------------------------------
 def _zsum(*names: str) -> Column:
     total = lit(0.0)
     for n in names:
@@ -224,6 +187,7 @@ def _zsum(*names: str) -> Column:
     return total
 
 
+#: Old external debt service by creditor class; ``edd_42`` all creditors, ``edd_44`` interest.
 OLD_CREDITOR_SERVICE = [
     lambda: {
         "OLD_MULT_TOTAL": _zsum("OLD_IMF", "OLD_IDA1", "OLD_IDA2", "OLD_MULTI1", "OLD_MULTI2", "OLD_MULTI3"),
@@ -243,12 +207,8 @@ OLD_CREDITOR_SERVICE = [
 ]
 
 
-def old_creditor_service(panel: DataFrame) -> DataFrame:
-    """Old external debt service by creditor class; ``edd_42`` all creditors, ``edd_44`` interest."""
-    return apply_stages(panel, OLD_CREDITOR_SERVICE)
-
-
-# I9 (needs I8) ---------------------------------------------------------------
+#: Old external service including locally issued debt held abroad, USD: total ``edd_61``,
+#: principal ``edd_62``, interest ``edd_63``.
 OLD_EXTERNAL_SERVICE = [
     lambda: {
         "edd_50": by_basis(div(z("DS_dom_nr_lc") + z("DS_p_dom_nr_lc"), "ENDA"), 0.0),
@@ -267,13 +227,7 @@ OLD_EXTERNAL_SERVICE = [
 ]
 
 
-def old_external_service(panel: DataFrame) -> DataFrame:
-    """Old external service including locally issued debt held abroad, USD: total ``edd_61``,
-    principal ``edd_62``, interest ``edd_63``."""
-    return apply_stages(panel, OLD_EXTERNAL_SERVICE)
-
-
-# I10 (needs I6, I7) ----------------------------------------------------------
+#: Old locally issued external stock ``edd_58`` and old MLT stock excluding arrears ``edd_67``.
 OLD_MLT_STOCK = [
     lambda: {"edd_58": by_basis(div("i5_166", "ENDE") + c("i5_168"), c("i5_164"))},
     lambda: {
@@ -284,12 +238,9 @@ OLD_MLT_STOCK = [
 ]
 
 
-def old_mlt_stock(panel: DataFrame) -> DataFrame:
-    """Old locally issued external stock ``edd_58`` and old MLT stock excluding arrears ``edd_67``."""
-    return apply_stages(panel, OLD_MLT_STOCK).drop("_edd_67_stock", "_edd_67_paid")
-
-
-# I11 -------------------------------------------------------------------------
+#: Short-term external debt: bills falling due (``i5_188``, ``i5_191``, ``i5_193``), stock
+#: ``edd_359``, interest at 10% ``edd_360``, locally issued stock ``edd_362`` (missing in the
+#: last year, as it looks one year ahead), principal ``edd_367`` and interest ``edd_368``.
 SHORT_TERM = [
     lambda: {
         "i5_188": div(lag(z("New_dom_tbill_fc")), "ENDA") * lag("ENDA"),
@@ -312,14 +263,9 @@ SHORT_TERM = [
 ]
 
 
-def short_term_external_debt(panel: DataFrame) -> DataFrame:
-    """Short-term external debt: bills falling due (``i5_188``, ``i5_191``, ``i5_193``), stock
-    ``edd_359``, interest at 10% ``edd_360``, locally issued stock ``edd_362`` (missing in the
-    last year, as it looks one year ahead), principal ``edd_367`` and interest ``edd_368``."""
-    return apply_stages(panel, SHORT_TERM)
-
-
-# I12 (needs I1, I6, I10, I11, nodes) -----------------------------------------
+#: PPG (``mdd_8`` = MLT ``mdd_9`` + ST ``mdd_10``), private (``mdd_11``) and total (``mdd_6``)
+#: external stocks, spliced from history into projections; private % of GDP ``mdd_70``, PPG in
+#: LCU ``mdd_81``, locally issued share ``mdd_85``, total ST ``mdd_89``.
 EXTERNAL_DEBT_STOCK = [
     lambda: {
         "mdd_9": splice(
@@ -343,14 +289,8 @@ EXTERNAL_DEBT_STOCK = [
 ]
 
 
-def external_debt_stock(panel: DataFrame) -> DataFrame:
-    """PPG (``mdd_8`` = MLT ``mdd_9`` + ST ``mdd_10``), private (``mdd_11``) and total (``mdd_6``)
-    external stocks, spliced from history into projections; private % of GDP ``mdd_70``, PPG in
-    LCU ``mdd_81``, locally issued share ``mdd_85``, total ST ``mdd_89``."""
-    return apply_stages(panel, EXTERNAL_DEBT_STOCK)
-
-
-# I13 (needs I6, I9, I11, nodes) ----------------------------------------------
+#: External interest (PPG ``mdd_19``, total ``mdd_18``) and amortization (PPG ``mdd_24``,
+#: private ``mdd_25``, total ``mdd_23``), spliced from history into projections.
 EXTERNAL_DEBT_SERVICE = [
     lambda: {
         "i8_17": lit(0.0),
@@ -373,13 +313,8 @@ EXTERNAL_DEBT_SERVICE = [
 ]
 
 
-def external_debt_service(panel: DataFrame) -> DataFrame:
-    """External interest (PPG ``mdd_19``, total ``mdd_18``) and amortization (PPG ``mdd_24``,
-    private ``mdd_25``, total ``mdd_23``), spliced from history into projections."""
-    return apply_stages(panel, EXTERNAL_DEBT_SERVICE)
-
-
-# I14 (needs I10, I11, old-debt PV, nodes) ------------------------------------
+#: PV of PPG external debt ``edd_371``: old MLT ``edd_230``, arrears ``edd_265``, new MLT
+#: ``edd_267`` and short-term debt at face value ``edd_366``.
 PPG_DEBT_PV = [
     lambda: {
         "edd_230": c("OLD_EXT_PV") + c("edd_58"),
@@ -394,13 +329,8 @@ PPG_DEBT_PV = [
 ]
 
 
-def ppg_debt_pv(panel: DataFrame) -> DataFrame:
-    """PV of PPG external debt ``edd_371``: old MLT ``edd_230``, arrears ``edd_265``, new MLT
-    ``edd_267`` and short-term debt at face value ``edd_366``."""
-    return apply_stages(panel, PPG_DEBT_PV)
-
-
-# I15 (needs I12, I13) --------------------------------------------------------
+#: Balance-of-payments items, gross external financing need ``mdd_74``, private financing
+#: ``mdd_75``, the public share ``mdd_76`` and what is left after ST and new MLT ``mdd_77``.
 EXTERNAL_FINANCING_NEED = [
     lambda: {
         "mdd_28": z("BCA"),
@@ -420,13 +350,9 @@ EXTERNAL_FINANCING_NEED = [
 ]
 
 
-def external_financing_need(panel: DataFrame) -> DataFrame:
-    """Balance-of-payments items, gross external financing need ``mdd_74``, private financing
-    ``mdd_75``, the public share ``mdd_76`` and what is left after ST and new MLT ``mdd_77``."""
-    return apply_stages(panel, EXTERNAL_FINANCING_NEED)
-
-
-# I16 (needs I9, I13, nodes) --------------------------------------------------
+#: Gross public financing need before residual financing ``i5_56_prime``, LCU: primary
+#: deficit, old service ``i5_42``, new service ``i5_47_prime``, ST service ``i5_52`` and other
+#: flows ``i5_54``.
 PUBLIC_FINANCING_NEED = [
     lambda: {
         "i5_143": by_basis(z("DS_dom_lc") + z("DS_dom_fc") * c("ENDA"), z("DS_dom_lc")),
@@ -462,14 +388,8 @@ PUBLIC_FINANCING_NEED = [
 ]
 
 
-def public_financing_need(panel: DataFrame) -> DataFrame:
-    """Gross public financing need before residual financing ``i5_56_prime``, LCU: primary
-    deficit, old service ``i5_42``, new service ``i5_47_prime``, ST service ``i5_52`` and other
-    flows ``i5_54``."""
-    return apply_stages(panel, PUBLIC_FINANCING_NEED)
-
-
-# I17 (needs I16, nodes) ------------------------------------------------------
+#: Need met locally ``i5_64_prime`` and the financing gap after planned LCU issuance
+#: ``i5_112_prime``; ``i5_79`` planned issuance, ``i5_62`` net IMF payments.
 FINANCING_GAP = [
     lambda: {
         "i5_79": by_basis(
@@ -486,13 +406,9 @@ FINANCING_GAP = [
 ]
 
 
-def financing_gap(panel: DataFrame) -> DataFrame:
-    """Need met locally ``i5_64_prime`` and the financing gap after planned LCU issuance
-    ``i5_112_prime``; ``i5_79`` planned issuance, ``i5_62`` net IMF payments."""
-    return apply_stages(panel, FINANCING_GAP)
-
-
-# I18 (needs I16, I17, residual financing) -----------------------------------
+#: Domestic service including the rolled-over gap (interest ``i5_174``, principal ``i5_185``,
+#: total ``i5_171``), all new service ``i5_47``, domestic interest ``i5_214`` (LCU) and
+#: ``mdd_21`` (USD), and the public interest bill ``mdd_49`` (LCU).
 PUBLIC_DEBT_SERVICE = [
     lambda: {
         "i5_174": c("i5_174_prime") + c("residual_financing_interest"),
@@ -507,18 +423,7 @@ PUBLIC_DEBT_SERVICE = [
 ]
 
 
-def public_debt_service(panel: DataFrame) -> DataFrame:
-    """Domestic service including the rolled-over gap (interest ``i5_174``, principal ``i5_185``,
-    total ``i5_171``), all new service ``i5_47``, domestic interest ``i5_214`` (LCU) and
-    ``mdd_21`` (USD), and the public interest bill ``mdd_49`` (LCU)."""
-    return apply_stages(panel, PUBLIC_DEBT_SERVICE)
-
-
-def percent_of_gdp(panel: DataFrame) -> DataFrame:
-    """Trade, transfer and FDI flows as percent of GDP, on panel values without zero-fill."""
-    return apply_stages(panel, PERCENT_OF_GDP)
-
-
+#: Trade, transfer and FDI flows as percent of GDP, on panel values without zero-fill.
 PERCENT_OF_GDP = [
     lambda: {
         "BX_per_GDP": div(100.0 * c("BX"), "NGDPD"),
