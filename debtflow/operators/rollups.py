@@ -136,15 +136,17 @@ def node_series(ledgers: DataFrame, wanted: list[str]) -> DataFrame:
     Each instrument's measures are added to its own node, its sub-group, its
     creditor group and the external total, with missing values as 0.
     """
-    total = F.when(F.col("creditor_group").isin(*EXTERNAL_GROUPS), F.lit(EXTERNAL_TOTAL))
-    nodes = F.array_compact(F.array("instrument", "sub_group", "creditor_group", total))
+    external = ", ".join(f"'{g}'" for g in EXTERNAL_GROUPS)
     measures = {**MEASURE_SUFFIX, "issue_value": ISSUE}
-    values = F.array(
-        *[F.struct(F.concat("node", F.lit(s)).alias("series"), z(m).alias("value")) for m, s in measures.items()]
-    )
-    rows = ledgers.withColumn("node", F.explode(nodes)).select(*KEY, YEAR, F.explode(values).alias("v"))
-    kept = rows.select(*KEY, YEAR, "v.series", "v.value").filter(F.col("series").isin(wanted))
-    return kept.groupBy(*KEY, YEAR).pivot("series", wanted).agg(F.sum("value"))
+
+    def total(series: str) -> Column:
+        # The longest suffix that fits: the disbursement has none.
+        measure = max((m for m, s in measures.items() if series.endswith(s)), key=lambda m: len(measures[m]))
+        node = series.removesuffix(measures[measure])
+        member = f"creditor_group IN ({external})" if node == EXTERNAL_TOTAL else f"'{node}' IN (instrument, sub_group, creditor_group)"
+        return F.expr(f"sum(CASE WHEN {member} THEN coalesce({measure}, 0D) END)").alias(series)
+
+    return ledgers.groupBy(*KEY, YEAR).agg(*map(total, wanted))
 
 
 def _mlt(suffix: str) -> Formula:

@@ -1,7 +1,8 @@
 """The whole debt model for every scenario at once.
 
 :class:`DebtModel` wires the operators into one lazy plan over the input
-tables of a folder; building a plan neither reads nor writes data. A job names
+tables of a folder. Building a plan writes no data, except the input panel of
+jobs whose ledgers read it several times. A job names
 the series that it wants, and :meth:`DebtModel.panel` joins and computes only
 what these depend on, down to the input series that are read from the feed:
 
@@ -12,8 +13,7 @@ what these depend on, down to the input series that are read from the feed:
 5. the indicator sets, residual financing and the baseline ratios.
 
 Every stage is keyed by scenario; joins between stages stay inside the
-scenario partitioning (see :mod:`debtflow.config`), and stages that read the
-panel again reuse the shuffled feed. Tables that grow (observations,
+scenario partitioning (see :mod:`debtflow.config`). Tables that grow (observations,
 scenarios, sheets) are never collected.
 """
 
@@ -61,7 +61,7 @@ from debtflow.operators.rollups import (
 )
 from debtflow.sources.curation import curate_observations
 from debtflow.sources.dimensions import catalog_variables, load_instruments, terms_table
-from debtflow.sources.tables import InputTables
+from debtflow.sources.tables import InputTables, stored
 
 # The bill whose curve rate rolls over the residual financing.
 RESIDUAL_BILL = "New_dom_tbill_lc"
@@ -147,7 +147,13 @@ class DebtModel:
     def of_instruments(self, path: str | None = None) -> DebtModel:
         """The model over what the ledgers read: disbursements (of one ledger path) and exchange rates."""
         flows = {i.disbursement_series for i in self.instruments if path in (None, i.path)}
-        return self.reading(flows | (set() if path == "fx" else set(EXTRAPOLATED)))
+        model = self.reading(flows | (set() if path == "fx" else set(EXTRAPOLATED)))
+        return model if path == "fx" else model.with_stored_panel()
+
+    def with_stored_panel(self) -> DebtModel:
+        """This model, its input panel written once for the ledgers, which read it several times."""
+        self.input_panel = stored(self.input_panel, "input-panel")
+        return self
 
     # dimensions -------------------------------------------------------------
     @cached_property
@@ -279,6 +285,8 @@ class DebtModel:
         if from_ledgers:
             inputs |= {i.disbursement_series for i in self.instruments} | set(EXTRAPOLATED)
         model = self.reading(inputs | self.shock_series)
+        if from_ledgers:
+            model = model.with_stored_panel()
         df = model.input_panel
         if from_ledgers:
             ledgers = instrument_rows(model.fx_ledger_pv, model.lc_ledger)

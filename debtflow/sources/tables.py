@@ -14,6 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from debtflow.config import new_folder
+from debtflow.functions.series import KEY
+
 TABLES = (
     "observations",
     "scenarios",
@@ -40,6 +43,16 @@ def collect_dimension(df: DataFrame) -> list[Row]:
     return df.collect()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new shared folder and read from there, partitioned by scenario.
+
+    For intermediate tables that a plan reads several times and would compute each time.
+    """
+    folder = new_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).repartition(*KEY)
+
+
 class InputTables:
     """Lazily read input tables of one folder, each read once per instance."""
 

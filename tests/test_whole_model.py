@@ -127,3 +127,9 @@ def test_panel_has_every_series(panel, spark, both_bases):
     assert catalog <= set(panel.columns)
     assert {"NEW_IDA1_PV", "NEW_PC_NOM", "NEW_EXT_INT", "New_dom_nr_lc_st_DP", "OLD_IDA1_PV", "BX_per_GDP"} <= set(panel.columns)
     assert not [c for c in panel.columns if c.startswith("_") or "__" in c]
+
+
+def test_ledgers_share_one_reading_of_the_feed(spark, sf0001):
+    files = jobs.debt_burden_ratios(spark, sf0001).inputFiles()
+    assert any("input-panel" in f for f in files)
+    assert not [f for f in files if "observations" in f]
