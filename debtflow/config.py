@@ -7,6 +7,9 @@ year, an instrument, a creditor). Spark only reuses a partitioning on a
 subset of the join keys when ``requireAllClusterKeysForCoPartition`` is off;
 with it on, every join on ``(entity, scenario, year)`` would shuffle again.
 
+A union counts as unpartitioned: Spark otherwise zips its partitions with those of
+a join's other side even where their numbers differ, and the query fails.
+
 A few shuffled bytes of a scenario grow into many ledger rows within the same
 task. So partitions are kept small, and their number grows with the input.
 """
@@ -23,6 +26,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "2000",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
