@@ -30,8 +30,6 @@ BLOCKS = 6
 #: Jaccard similarity of near copies, and fingerprints of 64 bits that are compared for it.
 SIMILARITY = 0.8
 PARTS = 4
-#: Bits per block when near copies are searched: they must agree in all but one bit of some block.
-BLOCK_BITS = 16
 #: Documents that the search is run for: every id divisible by this.
 QUERY_EVERY = 100
 
@@ -93,31 +91,21 @@ def near_radius(similarity: float = SIMILARITY, bits: int = BITS * PARTS) -> int
 def count_near(queries: DataFrame, prints: DataFrame) -> DataFrame:
     """``doc_id, n_near``: how many other documents have ``prints`` within ``near_radius`` of each query's.
 
-    Both tables have ``doc_id`` and ``prints``, an array of ``PARTS`` fingerprints. A
-    pair is compared when it differs in at most one bit of some block. That holds for
-    every pair up to 31 bits apart and for 99.5 % of the pairs of similarity 0.8.
+    Both tables have ``doc_id`` and ``prints``, an array of ``PARTS`` fingerprints.
+    Texts may differ in so many bits that no block of them need agree. So every
+    query is compared with every different row of ``prints``, and no pair is missed.
+    The queries go to all tasks, with 8 bytes for each fingerprint.
     """
-    per_part = BITS // BLOCK_BITS
-    ones = (1 << BLOCK_BITS) - 1
-
-    def block(part: Column, i: int) -> Column:
-        return F.shiftrightunsigned(part, i % per_part * BLOCK_BITS).bitwiseAND(F.lit(ones))
-
-    def blocks(df: DataFrame, name: str) -> DataFrame:
-        keys = [F.struct(F.lit(i).alias("block"), block(F.get("prints", F.lit(i // per_part)), i).alias("key")) for i in range(per_part * PARTS)]
-        parts = [F.get("prints", F.lit(p)).alias(f"{name}{p}") for p in range(PARTS)]
-        return df.groupBy("prints").agg(F.count("*").alias("n")).select(*parts, "n", F.inline(F.array(*keys)))
-
-    flips = F.explode(F.array(*[F.lit(x).cast("long") for x in (0, *(1 << i for i in range(BLOCK_BITS)))]))
-    asked = blocks(queries, "q").drop("n").withColumn("flip", flips).withColumn("key", F.col("key").bitwiseXOR(F.col("flip"))).drop("flip")
-    differ = [F.col(f"q{p}").bitwiseXOR(F.col(f"p{p}")) for p in range(PARTS)]
-    apart = reduce(Column.__add__, map(F.bit_count, differ))
-    # A pair counts in the first block that brings it together.
-    first = F.coalesce(*[F.when(F.bit_count(block(differ[i // per_part], i)) <= 1, F.lit(i)) for i in range(per_part * PARTS)])
-    found = asked.alias("a").join(
-        blocks(prints, "p").alias("b"),
-        (F.col("a.block") == F.col("b.block")) & (F.col("a.key") == F.col("b.key")) & (apart <= near_radius()) & (first == F.col("a.block")),
-    )
+
+    def different(df: DataFrame, name: str) -> DataFrame:
+        parts = [F.coalesce(F.get("prints", F.lit(p)), F.lit(0)).alias(f"{name}{p}") for p in range(PARTS)]
+        return df.groupBy(*parts).agg(F.count("*").alias("n"))
+
+    differ = [F.bit_count(F.col(f"q{p}").bitwiseXOR(F.col(f"p{p}"))) for p in range(PARTS)]
+    # Half of the fingerprints already rule out most pairs.
+    half, apart = (reduce(Column.__add__, differ[:n]) for n in (PARTS // 2, PARTS))
+    asked = F.broadcast(different(queries, "q").drop("n"))
+    found = different(prints, "p").join(asked, (half <= near_radius()) & (apart <= near_radius()))
     names = [f"q{p}" for p in range(PARTS)]
     # Every query finds itself, too.
     counts = found.groupBy(*names).agg((F.sum("n") - 1).alias("n_near")).select(F.array(*names).alias("prints"), "n_near")
