@@ -25,12 +25,15 @@ with ``i = t - P`` and ``a = D u / 100``,
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtflow.functions.series import KEY, YEAR, all_rows, floor_round, running, z
 from debtflow.operators.rates import expand_instruments
 from debtflow.sources.dimensions import Instrument, fx_instruments
+from debtflow.sources.tables import collect_dimension
 
 LEDGER_SETTINGS = ("projection_year", "last_year", "residency_based", "discount_rate")
 
@@ -91,39 +94,75 @@ def unit_pv(schedule: DataFrame) -> DataFrame:
     return schedule.filter(F.col("age") == 0).select(*KEY, "instrument", F.col("pv").alias("u"))
 
 
-def fx_flows(
-    panel: DataFrame, instruments: list[Instrument], terms: DataFrame, average_rates: DataFrame
-) -> DataFrame:
-    """Per scenario, FX-path instrument and year ``P..T``: zero-filled disbursement and terms.
+def repayment_plans(instruments: list[Instrument], repayment_profiles: DataFrame) -> DataFrame:
+    """Per FX-path instrument, what 100 borrowed repay at each age (``repaid``) and owe just before (``owed``).
+
+    After the last listed age nothing is repaid. Plans are the same in all scenarios (broadcast: a fixed dimension).
+    """
+    profiles: dict[str, dict[int, float]] = {}
+    for row in collect_dimension(repayment_profiles.select("profile", "age", "pct")):
+        profiles.setdefault(row["profile"], {})[row["age"]] = row["pct"] or 0.0
+    plans = []
+    for i in fx_instruments(instruments):
+        equal = dict.fromkeys(range(i.grace + 1, i.maturity + 1), 100.0 / (i.maturity - i.grace))
+        parts = equal if i.profile is None else profiles.get(i.profile, {})
+        repaid = [parts.get(age, 0.0) for age in range(max(parts, default=0) + 2)]
+        plans.append((i.instrument, repaid, [100.0, *(100.0 - total for total in accumulate(repaid[:-1]))]))
+    schema = "instrument string, repaid array<double>, owed array<double>"
+    return F.broadcast(repayment_profiles.sparkSession.createDataFrame(plans, schema))
 
-    Each panel row is fanned out to the FX-path instruments (a bounded literal
+
+def loan_values(
+    scenarios: DataFrame,
+    instruments: list[Instrument],
+    terms: DataFrame,
+    average_rates: DataFrame,
+    repayment_profiles: DataFrame,
+) -> DataFrame:
+    """Per scenario and FX-path instrument: its ``rate``, and ``u``, what :func:`unit_pv` finds from the whole schedule."""
+    settings = ("projection_year", "last_year", "discount_rate")
+    grid = expand_instruments(scenarios.repartition(*KEY), fx_instruments(instruments), terms, *KEY, *settings)
+    loans = _with_rate(grid, average_rates).join(repayment_plans(instruments, repayment_profiles), "instrument")
+    years = F.col("last_year") - F.col("projection_year")
+    ages = loans.withColumn("age", F.explode(F.sequence(F.lit(0), years)))
+    age = F.col("age")
+    interest = F.get("owed", F.least(age, F.size("owed") - 1)) * F.col("rate") / F.lit(100.0)
+    service = F.coalesce(F.get("repaid", age), F.lit(0.0)) + interest
+    # Nothing is due at age 0; that row only gives a loan of the last year its value, 0.
+    due = F.when(age > 0, service / F.pow(discount_factor(), age.cast("double"))).when(years == 0, F.lit(0.0))
+    return ages.groupBy(*KEY, "instrument").agg(F.first("rate").alias("rate"), F.sum(due).alias("u"))
+
+
+def fx_flows(panel: DataFrame, instruments: list[Instrument], terms: DataFrame, values: DataFrame) -> DataFrame:
+    """Per scenario, FX-path instrument and year ``P..T``: zero-filled disbursement, grace, maturity, ``rate`` and ``u``.
+
+    A scenario's :func:`loan_values` are joined to its panel rows as one array. Each
+    row is then fanned out to the FX-path instruments (a bounded literal
     list of codes and their disbursement series) and joined to the broadcast
     instrument table, so the rows stay in the panel's scenario partitioning.
     """
-    proj = panel.filter(F.col(YEAR) >= F.col("projection_year"))
+    loan = F.struct("instrument", "rate", "u")
+    of_scenario = values.groupBy(*KEY).agg(F.sort_array(F.collect_list(loan)).alias("loans"))
+    proj = panel.filter(F.col(YEAR) >= F.col("projection_year")).join(of_scenario, list(KEY), "left")
     cols = set(panel.columns)
     entries = []
-    for i in fx_instruments(instruments):
+    for i in sorted(fx_instruments(instruments), key=lambda i: i.instrument):
         d = F.col(i.disbursement_series) if i.disbursement_series in cols else F.lit(None)
-        entries.append(F.struct(F.lit(i.instrument).alias("instrument"), d.cast("double").alias("disb")))
-    rows = proj.select(*KEY, YEAR, *LEDGER_SETTINGS, F.explode(F.array(*entries)).alias("d"))
-    rows = rows.select(
-        *KEY, YEAR, *LEDGER_SETTINGS, F.col("d.instrument").alias("instrument"), z("d.disb").alias("disbursement")
-    ).join(terms.select(*TERM_FIELDS), "instrument")
-    return _with_rate(rows, average_rates)
+        entries.append(d.cast("double"))
+    rows = proj.select(*KEY, YEAR, *LEDGER_SETTINGS, "loans", F.posexplode(F.array(*entries)).alias("position", "disbursement"))
+    loan = F.get("loans", F.col("position"))
+    return rows.select(
+        *KEY, YEAR, *LEDGER_SETTINGS, loan["instrument"].alias("instrument"), z("disbursement").alias("disbursement"),
+        loan["rate"].alias("rate"), loan["u"].alias("u"),
+    ).join(terms.select("instrument", "grace", "maturity"), "instrument")
 
 
-TERM_FIELDS = (
-    "instrument",
-    "market",
-    "currency",
-    "fixed_rate",
-    "grace",
-    "maturity",
-    "sub_group",
-    "creditor_group",
-    "path",
-)
+def with_creditors(ledger: DataFrame, terms: DataFrame) -> DataFrame:
+    """Adds each instrument's place in the creditor hierarchy.
+
+    Done after the ledger's windows, which would otherwise sort these texts with every row.
+    """
+    return ledger.join(terms.select("instrument", "market", "currency", "sub_group", "creditor_group", "path"), "instrument")
 
 
 def _cumulative_at(arr: Column, year: Column) -> Column:
@@ -160,9 +199,12 @@ def fx_debt_ledger(flows: DataFrame) -> DataFrame:
     return df.withColumn("debt_service", F.col("amortization") + F.col("interest"))
 
 
-def fx_debt_pv(ledger: DataFrame, unit_values: DataFrame) -> DataFrame:
-    """Adds ``pv``: the floored yearly PV recurrence, solved with running sums and minima."""
-    df = ledger.join(unit_values, [*KEY, "instrument"], "left")
+def fx_debt_pv(ledger: DataFrame, unit_values: DataFrame | None = None) -> DataFrame:
+    """Adds ``pv``: the floored yearly PV recurrence, solved with running sums and minima.
+
+    ``unit_values`` gives ``u`` by scenario and instrument; without it, ``u`` is a column of the ledger.
+    """
+    df = ledger if unit_values is None else ledger.join(unit_values, [*KEY, "instrument"], "left")
     q = discount_factor()
     i = (F.col(YEAR) - F.col("projection_year")).cast("double")
     a = F.col("disbursement") * F.col("u") / F.lit(100.0)

@@ -11,18 +11,18 @@ exchange rates: stocks at end-of-period ``ENDE``, flows at period-average
 remaining USD service, taken per vintage before any sum.
 
 A vintage emits at most ``M + 1`` rows (no grid of every vintage against
-every year). Vintage rows join the panel's exchange rates and the filled
-curves on scenario-keyed columns, so nothing leaves the scenario
-partitioning.
+every year). A scenario's exchange rates join its vintages as one array, and
+the curves are broadcast, so nothing leaves the scenario partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from debtflow.functions.series import KEY, YEAR, div, remaining_npv, z
+from debtflow.functions.series import KEY, YEAR, div, z
 from debtflow.operators.fx_debt import LEDGER_SETTINGS, discount_factor
+from debtflow.operators.rates import carried_quotes, carried_rate
 from debtflow.sources.dimensions import Instrument, lc_instruments
 
 VINTAGE = (*KEY, "instrument", "issue_year")
@@ -39,19 +39,18 @@ def lc_flows(panel: DataFrame, instruments: list[Instrument], terms: DataFrame)
     rows = proj.select(
         *KEY, YEAR, *LEDGER_SETTINGS, "ENDE", "ENDA", F.explode(F.array(*entries)).alias("d")
     ).select(*KEY, YEAR, *LEDGER_SETTINGS, "ENDE", "ENDA", "d.*")
-    return rows.join(terms.select("instrument", "grace", "maturity", "creditor_group"), "instrument")
+    return rows.join(terms.select("instrument", "rate_curve", "grace", "maturity", "creditor_group"), "instrument")
 
 
-def debt_vintages(flows: DataFrame, filled_curves: DataFrame) -> DataFrame:
+def debt_vintages(flows: DataFrame, rate_curves: DataFrame) -> DataFrame:
     """One row per issue with a delivered amount (zero included), with its issue-year rate."""
     issued = flows.filter(F.col("disbursement").isNotNull())
-    curves = filled_curves.select(*KEY, "instrument", YEAR, "rate")
-    return issued.join(curves, [*KEY, "instrument", YEAR], "left").select(
+    return issued.join(carried_quotes(rate_curves), "rate_curve", "left").select(
         *KEY,
         "instrument",
         F.col(YEAR).alias("issue_year"),
         F.col("disbursement").alias("amount"),
-        "rate",
+        carried_rate().alias("rate"),
         "grace",
         "maturity",
         "creditor_group",
@@ -60,44 +59,55 @@ def debt_vintages(flows: DataFrame, filled_curves: DataFrame) -> DataFrame:
 
 
 def lc_vintage_schedule(vintages: DataFrame, exchange_rates: DataFrame) -> DataFrame:
-    """Each vintage over its life ``v..min(v+M, T)``, in LCU and in USD."""
+    """Each vintage over its life ``v..min(v+M, T)``, in LCU and in USD, with ``npv_usd``, its remaining service discounted.
+
+    A vintage reads the exchange rates of its life from its scenario's array of
+    years, which have no gaps, so that vintages are neither joined nor sorted by year.
+    """
+    rates = F.sort_array(F.collect_list(F.struct(YEAR, "ENDE", "ENDA")))
+    of_scenario = exchange_rates.groupBy(*KEY).agg(rates.alias("rates"))
     v, g, m = F.col("issue_year"), F.col("grace"), F.col("maturity")
-    rows = vintages.withColumn(
-        YEAR, F.explode(F.sequence(v, F.least(v + m, F.col("last_year"))))
-    )
-    age = F.col(YEAR) - v
+    life = F.slice("rates", v - F.col("rates")[0][YEAR] + 1, F.least(m, F.col("last_year") - v) + 1)
     unit = F.col("amount") / (m - g).cast("double")
-    repaid = F.least(F.greatest(age - g, F.lit(0)), m - g)
-    repaid_before = F.least(F.greatest(age - 1 - g, F.lit(0)), m - g)
-    rows = rows.withColumns(
-        {
-            "amortization": F.when((age >= g + 1) & (age <= m), unit).otherwise(F.lit(0.0)),
-            "stock": F.col("amount") - unit * repaid,
-            "interest": F.when(age == 0, F.lit(0.0)).otherwise(
-                (F.col("amount") - unit * repaid_before) * F.col("rate") / F.lit(100.0)
-            ),
-        }
-    )
-    fx = exchange_rates.select(*KEY, YEAR, "ENDE", "ENDA")
-    rows = rows.join(fx, [*KEY, YEAR], "left")
-    rows = rows.withColumns(
-        {
-            "amortization_usd": div("amortization", "ENDA"),
-            "stock_usd": div("stock", "ENDE"),
-            "interest_usd": div("interest", "ENDA"),
-        }
+
+    def repaid(age: Column) -> Column:
+        return F.when((age >= g + 1) & (age <= m), unit).otherwise(F.lit(0.0))
+
+    def stock(age: Column) -> Column:
+        return F.col("amount") - unit * F.least(F.greatest(age - g, F.lit(0)), m - g)
+
+    def interest(age: Column) -> Column:
+        return F.when(age == 0, F.lit(0.0)).otherwise(stock(age - 1) * F.col("rate") / F.lit(100.0))
+
+    def discount(year: Column) -> Column:
+        return F.pow(discount_factor(), (year - F.col("projection_year")).cast("double"))
+
+    def discounted(x: Column, age: Column) -> Column:
+        return z(div(repaid(age), x["ENDA"]) + div(interest(age), x["ENDA"])) / discount(x[YEAR])
+
+    def later(x: Column, age: Column) -> Column:
+        return F.aggregate(F.slice("service", age + 2, m + 1), F.lit(0.0), lambda total, due: total + due)
+
+    rows = vintages.join(of_scenario, list(KEY), "left").withColumn("life", life).drop("rates")
+    rows = rows.withColumn("service", F.transform("life", discounted)).withColumn("later", F.transform("life", later))
+    rows = rows.select(*vintages.columns, "later", F.posexplode("life").alias("age", "x"))
+    age = F.col("age")
+    return rows.select(
+        *vintages.columns,
+        F.col("x")[YEAR].alias(YEAR),
+        repaid(age).alias("amortization"),
+        stock(age).alias("stock"),
+        interest(age).alias("interest"),
+        div(repaid(age), F.col("x.ENDA")).alias("amortization_usd"),
+        div(stock(age), F.col("x.ENDE")).alias("stock_usd"),
+        div(interest(age), F.col("x.ENDA")).alias("interest_usd"),
+        (discount(F.col("x")[YEAR]) * F.col("later")[age]).alias("npv_usd"),
     ).withColumn("debt_service_usd", F.col("amortization_usd") + F.col("interest_usd"))
-    return rows.drop("ENDE", "ENDA")
 
 
 def lc_vintage_pv(schedule: DataFrame) -> DataFrame:
-    """Adds ``npv_usd`` (discounted remaining USD service) and ``pv_usd`` (lesser of it and the stock)."""
-    q = discount_factor()
-    npv = remaining_npv(
-        "debt_service_usd", q, "instrument", "issue_year", base=F.col("projection_year")
-    )
-    df = schedule.withColumn("npv_usd", npv)
-    return df.withColumn("pv_usd", F.least("stock_usd", "npv_usd"))
+    """Adds ``pv_usd``: the lesser of a vintage's stock and its discounted remaining service."""
+    return schedule.withColumn("pv_usd", F.least("stock_usd", "npv_usd"))
 
 
 LC_MEASURES = (

@@ -13,7 +13,7 @@ the spine join and all windows keep that partitioning (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debtflow.functions.series import KEY, YEAR
@@ -32,12 +32,15 @@ def year_spine(scenarios: DataFrame, start: str = "first_year", end: str = "last
     ).filter(F.col(start) <= F.col(end))
 
 
-def to_panel(curated: DataFrame, variables: list[str]) -> DataFrame:
-    """Curated long values pivoted to one column per series (only ``variables``)."""
+def to_panel(rows: DataFrame, variables: list[str], value: Column | None = None) -> DataFrame:
+    """Long rows pivoted to one column per series (only ``variables``).
+
+    ``value`` aggregates the rows of one cell; without it, a cell has one row, with its ``value``.
+    """
     return (
-        curated.groupBy(*KEY, YEAR)
+        rows.groupBy(*KEY, YEAR)
         .pivot("variable", variables)
-        .agg(F.first("value"))
+        .agg(F.first("value") if value is None else value)
     )
 
 
@@ -86,9 +89,13 @@ def build_input_panel(
     variables: list[str],
     drop_anchor: bool = False,
     keep_trend: bool = False,
+    value: Column | None = None,
 ) -> DataFrame:
-    """Dense panel of every declared input series, exchange rates extended to the last year."""
-    wide = to_panel(curated, variables)
+    """Dense panel of every declared input series, exchange rates extended to the last year.
+
+    ``value`` is as in :func:`to_panel`.
+    """
+    wide = to_panel(curated, variables, value)
     panel = year_spine(scenarios).join(wide, [*KEY, YEAR], "left")
     rates = [c for c in EXTRAPOLATED if c in variables]
     return extrapolate(panel, rates, drop_anchor=drop_anchor, keep_trend=keep_trend)

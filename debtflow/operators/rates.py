@@ -13,10 +13,10 @@ array, so per-scenario work stays inside the scenario partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from debtflow.functions.series import KEY, YEAR, forward_fill
+from debtflow.functions.series import KEY, YEAR
 from debtflow.sources.dimensions import Instrument
 
 # Years of projection, after the first, that the flat domestic FX rate averages over.
@@ -37,13 +37,26 @@ def expand_instruments(
     return df.select(*keep, codes).join(terms, "instrument")
 
 
-def curve_table(rate_curves: DataFrame) -> DataFrame:
-    """Quoted curve rates, missing quotes removed (broadcast: a fixed dimension)."""
-    return F.broadcast(
-        rate_curves.filter(F.col("rate").isNotNull() & ~F.isnan("rate")).select(
-            F.col("instrument").alias("rate_curve"), YEAR, F.col("rate").alias("curve_rate")
-        )
+def carried_quotes(rate_curves: DataFrame) -> DataFrame:
+    """Per curve, the latest quote known in every year from ``first_quote`` to its last one.
+
+    ``quotes`` lists each such quote with its own year. Missing quotes are left out (broadcast: a fixed dimension).
+    """
+    quoted = rate_curves.filter(F.col("rate").isNotNull() & ~F.isnan("rate"))
+    found = quoted.groupBy(F.col("instrument").alias("rate_curve")).agg(
+        F.min(YEAR).alias("first_quote"), F.max(YEAR).alias("last_quote"), F.sort_array(F.collect_set(F.struct(YEAR, "rate"))).alias("found")
+    )
+    latest = F.transform(
+        F.sequence("first_quote", "last_quote"),
+        lambda year: F.element_at(F.filter("found", lambda quote: quote[YEAR] <= year), -1),
     )
+    return F.broadcast(found.select("rate_curve", "first_quote", latest.alias("quotes")))
+
+
+def carried_rate() -> Column:
+    """The latest quote of a row's year, unless it is older than the projections."""
+    latest = F.get("quotes", F.least(F.col(YEAR) - F.col("first_quote"), F.size("quotes") - 1))
+    return F.when(latest[YEAR] >= F.col("projection_year"), latest["rate"])
 
 
 def filled_rate_curves(
@@ -61,15 +74,8 @@ def filled_rate_curves(
         .repartition(*KEY)
     )
     grid = expand_instruments(proj, domestic, terms, *KEY, YEAR, "projection_year", "last_year")
-    quoted = grid.join(curve_table(rate_curves), ["rate_curve", YEAR], "left")
-    return quoted.select(
-        *KEY,
-        "instrument",
-        YEAR,
-        forward_fill("curve_rate", "instrument").alias("rate"),
-        "projection_year",
-        "last_year",
-        "currency",
+    return grid.join(carried_quotes(rate_curves), "rate_curve", "left").select(
+        *KEY, "instrument", YEAR, carried_rate().alias("rate"), "projection_year", "last_year", "currency"
     )
 
 

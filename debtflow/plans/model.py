@@ -33,8 +33,10 @@ from debtflow.operators.fx_debt import (
     fx_debt_ledger,
     fx_debt_pv,
     fx_flows,
+    loan_values,
     unit_loan_schedule,
     unit_pv,
+    with_creditors,
 )
 from debtflow.operators.indicators import PANEL_ONLY_SETS, apply_stages, columns_of
 from debtflow.operators.lc_debt import (
@@ -59,7 +61,7 @@ from debtflow.operators.rollups import (
     new_mlt_debt,
     node_series,
 )
-from debtflow.sources.curation import curate_observations
+from debtflow.sources.curation import curate_observations, current_value, valid_lines
 from debtflow.sources.dimensions import catalog_variables, load_instruments, terms_table
 from debtflow.sources.tables import InputTables, stored
 
@@ -134,13 +136,12 @@ class DebtModel:
         self.series = None if series is None else sorted(series)
         self.scenarios = self.tables.scenarios if scenarios is None else scenarios
         self.shock, self.shock_series = shock, set(shock_series)
-        if curated is not None:
-            self.curated = curated
+        self.replaced = curated
 
     def reading(self, series: Iterable[str]) -> DebtModel:
         """The same model over just these input series."""
         return DebtModel(
-            self.spark, self.tables.path, self.drop_anchor, series, self.scenarios, self.curated,
+            self.spark, self.tables.path, self.drop_anchor, series, self.scenarios, self.replaced,
             self.shock, self.shock_series,
         )
 
@@ -172,15 +173,23 @@ class DebtModel:
     @cached_property
     def curated(self) -> DataFrame:
         t = self.tables
+        if self.replaced is not None:
+            return self.replaced
         return curate_observations(t.observations, t.scenarios, t.series_catalog)
 
     @cached_property
     def input_panel(self) -> DataFrame:
-        """Input series by scenario and year; the feed is filtered to them before it is shuffled."""
-        feed, series = self.curated, self.variables
+        """Input series by scenario and year; the feed is filtered to them before it is shuffled.
+
+        The pivot itself picks the latest revision of each cell, so the cells are grouped once.
+        """
+        t, series = self.tables, self.variables
+        feed, value = self.replaced, None
+        if feed is None:
+            feed, value = valid_lines(t.observations, t.scenarios, t.series_catalog), current_value()
         if self.series is not None:
             feed, series = feed.filter(F.col("variable").isin(self.series)), self.series
-        panel = build_input_panel(feed, self.scenarios, series, drop_anchor=self.drop_anchor)
+        panel = build_input_panel(feed, self.scenarios, series, drop_anchor=self.drop_anchor, value=value)
         return self.shock(panel) if self.shock else panel
 
     # rates and terms --------------------------------------------------------
@@ -209,9 +218,15 @@ class DebtModel:
         return unit_pv(self.unit_schedule)
 
     # FX path ----------------------------------------------------------------
+    @cached_property
+    def loan_values(self) -> DataFrame:
+        return loan_values(
+            self.scenarios, self.instruments, self.terms, self.average_rates, self.tables.repayment_profiles
+        )
+
     @cached_property
     def fx_flows(self) -> DataFrame:
-        return fx_flows(self.input_panel, self.instruments, self.terms, self.average_rates)
+        return fx_flows(self.input_panel, self.instruments, self.terms, self.loan_values)
 
     @cached_property
     def fx_ledger(self) -> DataFrame:
@@ -219,7 +234,7 @@ class DebtModel:
 
     @cached_property
     def fx_ledger_pv(self) -> DataFrame:
-        return fx_debt_pv(self.fx_ledger, self.unit_values)
+        return with_creditors(fx_debt_pv(self.fx_ledger), self.terms)
 
     # LC path ----------------------------------------------------------------
     @cached_property
@@ -228,7 +243,7 @@ class DebtModel:
 
     @cached_property
     def vintages(self) -> DataFrame:
-        return debt_vintages(self.lc_flows, self.filled_curves)
+        return debt_vintages(self.lc_flows, self.tables.rate_curves)
 
     @cached_property
     def vintage_schedule(self) -> DataFrame:

@@ -72,6 +72,16 @@ def classify_lines(observations: DataFrame, scenarios: DataFrame, series_catalog
     return joined.withColumn("reason", reason)
 
 
+def valid_lines(observations: DataFrame, scenarios: DataFrame, series_catalog: DataFrame) -> DataFrame:
+    """The lines that curation keeps, with all revisions of a cell."""
+    return classify_lines(observations, scenarios, series_catalog).filter(F.col("reason").isNull())
+
+
+def current_value() -> Column:
+    """Aggregates the lines of one cell to the value of its latest revision."""
+    return F.max_by("value", F.struct("loaded_at", "obs_id"))
+
+
 def latest_revision(lines: DataFrame) -> DataFrame:
     """One row per cell: the line with the latest ``loaded_at``, ties to the larger ``obs_id``."""
     winner = F.max_by(
@@ -86,8 +96,7 @@ def curate_observations(
     observations: DataFrame, scenarios: DataFrame, series_catalog: DataFrame
 ) -> DataFrame:
     """Curated values: one current value per ``(entity, scenario, variable, year)``."""
-    classified = classify_lines(observations, scenarios, series_catalog)
-    return latest_revision(classified.filter(F.col("reason").isNull())).select(*CURATED_COLUMNS)
+    return latest_revision(valid_lines(observations, scenarios, series_catalog)).select(*CURATED_COLUMNS)
 
 
 def quarantined_observations(
@@ -106,8 +115,7 @@ def first_and_current_values(
     observations: DataFrame, scenarios: DataFrame, series_catalog: DataFrame
 ) -> DataFrame:
     """Per cell, ``first`` and ``current``: the value first delivered (ties to the smaller ``obs_id``) and the curated one."""
-    classified = classify_lines(observations, scenarios, series_catalog)
     order, line = F.struct("loaded_at", "obs_id"), F.struct("value")
     versions = F.min_by(line, order).alias("first"), F.max_by(line, order).alias("current")
-    kept = classified.filter(F.col("reason").isNull()).groupBy(*CELL).agg(*versions)
+    kept = valid_lines(observations, scenarios, series_catalog).groupBy(*CELL).agg(*versions)
     return kept.select(*CELL, F.col("first.value").alias("first"), F.col("current.value").alias("current"))

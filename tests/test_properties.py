@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from debtflow.functions.series import KEY
 from debtflow.operators.rollups import EXTERNAL_GROUPS, MEASURES
 from debtflow.plans import queries as jobs
 from debtflow.plans.model import DebtModel
@@ -113,3 +114,14 @@ def test_feed_is_filtered_to_the_needed_series_before_it_is_shuffled(spark, sf00
     above = plan.splitlines()[feed - 3 : feed]
     assert any("Filter" in line and (" IN " in line or "INSET" in line) for line in above), above
     assert spark.sql("SHOW TABLES").count() == tables
+
+
+def test_loan_values_equal_the_schedules_present_value(model):
+    assert model.loan_values.select(*KEY, "instrument", "u").exceptAll(model.unit_values).count() == 0
+    assert model.loan_values.count() == model.unit_values.count()
+
+
+def test_ledger_sorts_no_creditor_names_and_groups_cells_once(spark, sf0001, model):
+    # A ledger's rows are sorted for its windows; the names join them only afterwards.
+    assert "creditor_group" not in model.fx_ledger.columns
+    assert "first(value" not in jobs.fx_debt_pv(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
