@@ -21,8 +21,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SERIES = "PARTITION BY entity, scenario ORDER BY year"
-_WHOLE = "PARTITION BY entity, scenario"
 _RUNNING = f"{_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+# In year order like the others, so that Spark evaluates them all in one window.
+_WHOLE = f"{_SERIES} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 class Formula:
@@ -71,6 +72,11 @@ def series_named(definition: Formula | Column) -> set[str]:
     return set(re.findall(r"\w+", definition.sql if isinstance(definition, Formula) else str(definition)))
 
 
+def looks_across_years(definition: Formula | Column) -> bool:
+    """Whether a definition reads other years than its own."""
+    return " over " in (definition.sql if isinstance(definition, Formula) else str(definition)).lower()
+
+
 def lit(x: float) -> Formula:
     text = repr(float(x))
     return Formula(f"CAST('{text}' AS DOUBLE)" if ("e" in text or "n" in text) else f"({text}D)")

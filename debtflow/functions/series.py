@@ -13,7 +13,7 @@ Conventions used throughout the model:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import pandas as pd
@@ -65,6 +65,19 @@ def all_rows(*extra: str, order: str = YEAR) -> WindowSpec:
     )
 
 
+def with_others_packed(df: DataFrame, read: Iterable[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` of ``df``, which adds or changes columns and reads only ``read``; all others pass through it as one struct.
+
+    Every window copies its rows column by column, and a struct counts as one column.
+    """
+    read = set(read)
+    others = [c for c in df.columns if c not in read]
+    if len(others) < 2:
+        return step(df)
+    done = step(df.select(*[c for c in df.columns if c in read], F.struct(*others).alias("_others")))
+    return done.select(*[c for c in done.columns if c != "_others"], "_others.*")
+
+
 def z(x: Column | str) -> Column:
     """Zero-fill: a missing value counts as 0."""
     return F.coalesce(as_col(x), F.lit(0.0))

@@ -34,11 +34,15 @@ from debtflow.functions.formulas import (
     lag0,
     lead,
     lit,
+    looks_across_years,
     runoff,
+    series_named,
     splice,
     to_column,
     z,
 )
+from debtflow.functions.series import KEY, YEAR, with_others_packed
+from debtflow.operators.panel import SETTINGS
 
 Stage = Mapping[str, Formula | Column]
 
@@ -47,10 +51,22 @@ SHORT_TERM_RATE = 10.0
 
 
 def apply_stages(df: DataFrame, stages: list[Callable[[], Stage]]) -> DataFrame:
-    """Add each stage's series in order, one projection per stage; later stages read earlier ones."""
-    for stage in stages:
-        df = df.withColumns({name: to_column(f) for name, f in stage().items()})
-    return df
+    """Add the series of all stages; later stages read earlier ones.
+
+    Series that look across years wait until no other series can be computed, and
+    are then computed together: each such turn is a window over the whole panel.
+    """
+    left = {name: formula for stage in stages for name, formula in stage().items()}
+    reads = {name: series_named(formula) for name, formula in left.items()}
+
+    def add(df: DataFrame) -> DataFrame:
+        while left:
+            ready = {name: formula for name, formula in left.items() if reads[name].isdisjoint(left)}
+            turn = {name: formula for name, formula in ready.items() if not looks_across_years(formula)} or ready
+            df = df.withColumns({name: to_column(left.pop(name)) for name in turn})
+        return df
+
+    return with_others_packed(df, {*KEY, YEAR, *SETTINGS}.union(*reads.values()), add)
 
 
 def columns_of(stages: list[Callable[[], Stage]]) -> list[str]:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from debtflow.functions.series import KEY, YEAR
+from debtflow.functions.series import KEY, YEAR, with_others_packed
 from debtflow.operators.extrapolation import extrapolate
 
 SETTINGS = ("first_year", "projection_year", "last_year", "residency_based", "discount_rate")
@@ -98,7 +98,11 @@ def build_input_panel(
     wide = to_panel(curated, variables, value)
     panel = year_spine(scenarios).join(wide, [*KEY, YEAR], "left")
     rates = [c for c in EXTRAPOLATED if c in variables]
-    return extrapolate(panel, rates, drop_anchor=drop_anchor, keep_trend=keep_trend)
+
+    def extended(df: DataFrame) -> DataFrame:
+        return extrapolate(df, rates, drop_anchor=drop_anchor, keep_trend=keep_trend)
+
+    return with_others_packed(panel, [*KEY, YEAR, *rates], extended)
 
 
 def attach_settings(df: DataFrame, scenarios: DataFrame) -> DataFrame:

@@ -136,17 +136,24 @@ def node_series(ledgers: DataFrame, wanted: list[str]) -> DataFrame:
     Each instrument's measures are added to its own node, its sub-group, its
     creditor group and the external total, with missing values as 0.
     """
-    external = ", ".join(f"'{g}'" for g in EXTERNAL_GROUPS)
     measures = {**MEASURE_SUFFIX, "issue_value": ISSUE}
 
-    def total(series: str) -> Column:
+    def source(series: str) -> tuple[str, str]:
         # The longest suffix that fits: the disbursement has none.
         measure = max((m for m, s in measures.items() if series.endswith(s)), key=lambda m: len(measures[m]))
-        node = series.removesuffix(measures[measure])
-        member = f"creditor_group IN ({external})" if node == EXTERNAL_TOTAL else f"'{node}' IN (instrument, sub_group, creditor_group)"
-        return F.expr(f"sum(CASE WHEN {member} THEN coalesce({measure}, 0D) END)").alias(series)
-
-    return ledgers.groupBy(*KEY, YEAR).agg(*map(total, wanted))
+        return series.removesuffix(measures[measure]), measure
+
+    sources = {series: source(series) for series in wanted}
+    nodes = sorted({node for node, _ in sources.values()})
+    used = sorted({measure for _, measure in sources.values()})
+    external = F.when(F.col("creditor_group").isin(*EXTERNAL_GROUPS), EXTERNAL_TOTAL)
+    # Without repeats: an instrument that bears the name of its group is added once.
+    places = F.array_intersect(F.array("instrument", "sub_group", "creditor_group", external), F.array(*map(F.lit, nodes)))
+    rows = ledgers.repartition(*KEY).select(*KEY, YEAR, *used, F.explode(places).alias("node"))
+    # One more measure than needed, as columns are named after their measure only where there are several.
+    totals = [*[F.sum(z(m)).alias(m) for m in used], F.count(F.lit(1)).alias("rows")]
+    wide = rows.groupBy(*KEY, YEAR).pivot("node", nodes).agg(*totals)
+    return wide.select(*KEY, YEAR, *[F.col(f"{node}_{m}").alias(series) for series, (node, m) in sources.items()])
 
 
 def _mlt(suffix: str) -> Formula:

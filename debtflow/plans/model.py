@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from debtflow.config import configure
 from debtflow.functions.formulas import series_named
-from debtflow.functions.series import KEY, YEAR
+from debtflow.functions.series import KEY, YEAR, with_others_packed
 from debtflow.operators import baseline, indicators
 from debtflow.operators.fx_debt import (
     fx_debt_ledger,
@@ -308,9 +308,13 @@ class DebtModel:
             df = df.join(node_series(ledgers, from_ledgers), [*KEY, YEAR], "left")
         df = apply_stages(df, before)
         if rolls_over:
-            bill = self.filled_curves.filter(F.col("instrument") == RESIDUAL_BILL)
-            df = df.join(bill.select(*KEY, YEAR, F.col("rate").alias("_bill_rate")), [*KEY, YEAR], "left")
-            df = residual_financing(df, GAP, "_bill_rate", out=RESIDUAL)
-            df = residual_interest(df, RESIDUAL, "_bill_rate", out=RESIDUAL_INTEREST)
-            df = df.withColumn(RESIDUAL_INTEREST, F.coalesce(RESIDUAL_INTEREST, F.lit(0.0)))
+            df = with_others_packed(df, [*KEY, YEAR, "projection_year", GAP], self._rolled_over)
         return apply_stages(df, after).select(*KEY, YEAR, *SETTINGS, *wanted)
+
+    def _rolled_over(self, panel: DataFrame) -> DataFrame:
+        """Adds the residual financing of the panel's gap, and the interest on it."""
+        bill = self.filled_curves.filter(F.col("instrument") == RESIDUAL_BILL)
+        df = panel.join(bill.select(*KEY, YEAR, F.col("rate").alias("_bill_rate")), [*KEY, YEAR], "left")
+        df = residual_financing(df, GAP, "_bill_rate", out=RESIDUAL)
+        df = residual_interest(df, RESIDUAL, "_bill_rate", out=RESIDUAL_INTEREST)
+        return df.withColumn(RESIDUAL_INTEREST, F.coalesce(RESIDUAL_INTEREST, F.lit(0.0)))

@@ -34,7 +34,7 @@ CURATED_COLUMNS = ("entity", "scenario", "variable", "year", "value", "loaded_at
 
 def trim_code(c: Column) -> Column:
     """A series code without leading or trailing white space."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(" \t\n\v\f\r"))
 
 
 def clean_value(c: Column) -> Column:

@@ -7,7 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from debtflow.functions.formulas import c, lag, lead
 from debtflow.functions.series import KEY
+from debtflow.operators.indicators import apply_stages
 from debtflow.operators.rollups import EXTERNAL_GROUPS, MEASURES
 from debtflow.plans import queries as jobs
 from debtflow.plans.model import DebtModel
@@ -125,3 +127,24 @@ def test_ledger_sorts_no_creditor_names_and_groups_cells_once(spark, sf0001, mod
     # A ledger's rows are sorted for its windows; the names join them only afterwards.
     assert "creditor_group" not in model.fx_ledger.columns
     assert "first(value" not in jobs.fx_debt_pv(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_series_across_years_share_windows(spark):
+    """Series of later sets that wait for no other shift are computed in the window of the first ones."""
+    years = spark.range(2000, 2004).selectExpr("'A' AS entity", "'s' AS scenario", "int(id) AS year", "double(id - 1999) AS x", "id AS y", "'t' AS t")
+    stages = [
+        lambda: {"last": lag("x")},
+        lambda: {"growth": c("x") - c("last")},
+        lambda: {"double": 2.0 * c("x")},
+        lambda: {"double_last": lag("double"), "next": lead("x")},
+    ]
+    df = apply_stages(years, stages)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 1
+    rows = df.orderBy("year").select("y", "t", "last", "growth", "double", "double_last", "next").collect()
+    assert [tuple(row) for row in rows] == [
+        (2000, "t", None, None, 2.0, None, 2.0),
+        (2001, "t", 1.0, 1.0, 4.0, 2.0, 3.0),
+        (2002, "t", 2.0, 1.0, 6.0, 4.0, 4.0),
+        (2003, "t", 3.0, 1.0, 8.0, 6.0, None),
+    ]
